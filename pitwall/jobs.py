@@ -307,3 +307,24 @@ def check_key_sets(spark, raw_dir):
 
 def check_quantile_bounds(spark, raw_dir):
     return quality.lap_time_quantiles(_tables(spark, raw_dir))
+
+
+# -- streaming ------------------------------------------------------------------------
+def streaming_running_order(spark, raw_dir):
+    """Latest lap and running position per race and driver from the lap files as a stream.
+
+    The stream's checkpoint and update log live under the lake, so a rerun
+    continues where the last run stopped and never counts a lap twice.
+    """
+    from pitwall.streaming.running_order import refresh_running_order
+
+    state = f"{_lake(spark, raw_dir).root}/streams/running_order"
+    return refresh_running_order(spark, raw_dir, state)
+
+
+def streaming_championship_state(spark, raw_dir):
+    """Season totals per driver from the race and sprint result files as streams."""
+    from pitwall.streaming.championship import refresh_championship
+
+    state = f"{_lake(spark, raw_dir).root}/streams/championship"
+    return refresh_championship(spark, raw_dir, state)
