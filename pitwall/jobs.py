@@ -328,3 +328,15 @@ def streaming_championship_state(spark, raw_dir):
 
     state = f"{_lake(spark, raw_dir).root}/streams/championship"
     return refresh_championship(spark, raw_dir, state)
+
+
+# -- whole lake ---------------------------------------------------------------------
+def build_lake(spark, raw_dir):
+    """Build every layer of the lake, the reports and the catalog views.
+
+    Returns (layer, table_name, n_rows) of every stored table.
+    """
+    from pitwall.plans.lake_build import build_lake as build, table_row_counts
+
+    lake = _lake(spark, raw_dir)
+    return table_row_counts(lake, build(spark, raw_dir, lake))
