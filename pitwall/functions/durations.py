@@ -36,12 +36,13 @@ def clock_seconds(c: Column | str) -> Column:
     With two parts the first is minutes, with three the first is hours.
     """
     text = strip_outer_space(_col(c))
-    parts = F.reverse(F.split(text, ":"))
+    parts = F.split(text, ":")
 
-    def part(i: int) -> Column:
-        return F.coalesce(F.get(parts, i).try_cast(_SECONDS), F.lit(0).cast(_SECONDS))
+    def from_end(i: int) -> Column:
+        value = F.try_element_at(parts, F.lit(-i)).try_cast(_SECONDS)
+        return F.coalesce(value, F.lit(0).cast(_SECONDS))
 
-    total = part(0) + part(1) * 60 + part(2) * 3600
+    total = from_end(1) + from_end(2) * 60 + from_end(3) * 3600
     return F.when(text.rlike(CLOCK_PATTERN), total.cast(_SECONDS))
 
 

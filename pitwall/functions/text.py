@@ -10,12 +10,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters stripped from both ends: the white space class of Java regular
+# expressions (blank, tab, line feed, vertical tab, form feed, carriage return).
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_outer_space(c: Column | str) -> Column:
     """Remove leading and trailing white space, tabs and line breaks included.
 
-    ``trim`` only removes blanks, so a regular expression is used instead.
+    Plain ``trim`` only removes blanks; trimming an explicit character set is
+    much cheaper than a regular-expression replace.
     """
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def race_id(season: Column | str, round_: Column | str) -> Column:

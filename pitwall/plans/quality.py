@@ -207,7 +207,7 @@ def key_sets(t: LakeTables) -> DataFrame:
     )
 
 
-def lap_time_quantiles(t: LakeTables, accuracy: int = 20000) -> DataFrame:
+def lap_time_quantiles(t: LakeTables, accuracy: int = 10000) -> DataFrame:
     """Approximate median and p99 of all lap times in seconds, with their plausibility flags.
 
     The quantiles come from a mergeable sketch with rank error about 1/accuracy
