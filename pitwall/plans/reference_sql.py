@@ -46,6 +46,12 @@ def _ms(e: str) -> str:
     return f"CAST(trunc(round(epoch({e}) * 1000000) / 1000) AS BIGINT)"
 
 
+_RACE_ID_RAW = (
+    "CAST(season AS INTEGER)::VARCHAR || '_' || lpad(CAST(\"round\" AS INTEGER)::VARCHAR, "
+    "CAST(greatest(length(CAST(\"round\" AS INTEGER)::VARCHAR), 2) AS INTEGER), '0')"
+)
+
+
 def _json(e: str, path: str) -> str:
     return f"json_extract_string({e}, '$.{path}')"
 
@@ -254,8 +260,89 @@ season_summary_t AS (
 """
 
 
+PERFORMANCE_CTES = f"""
+drp_base AS (
+  SELECT r.race_id, r.season, r."round", r.race_date, r.driver_id, r.constructor_id, r.grid_position,
+    r.finish_position, r.points, r.finished_flag, r.finish_status, p.total_pit_time, p.n_stops,
+    l.avg_lap_time, l.median_lap_time, l.std_lap_time, l.best_lap_time,
+    r.grid_position - r.finish_position AS positions_gained,
+    {_ms('l.avg_lap_time')} / 1000.0 AS avg_lap_seconds
+  FROM results_t r
+  LEFT JOIN (SELECT race_id, driver_id,
+      to_microseconds(CAST(coalesce(sum({_us('stop_duration')}), 0) AS BIGINT)) AS total_pit_time,
+      CAST(count(stop_duration) AS BIGINT) AS n_stops
+    FROM pit_t GROUP BY race_id, driver_id) p ON p.race_id = r.race_id AND p.driver_id = r.driver_id
+  LEFT JOIN (SELECT race_id, driver_id,
+      to_microseconds(CAST(trunc(sum({_us('lap_time')}) / count(lap_time)) AS BIGINT)) AS avg_lap_time,
+      to_microseconds(CAST(floor(quantile_cont({_us('lap_time')}, 0.5)) AS BIGINT)) AS median_lap_time,
+      to_microseconds(CAST(trunc(stddev_samp({_us('lap_time')})) AS BIGINT)) AS std_lap_time,
+      min(lap_time) AS best_lap_time
+    FROM laps_t GROUP BY race_id, driver_id) l ON l.race_id = r.race_id AND l.driver_id = r.driver_id),
+drp_t AS (
+  SELECT b.*, w.winner_avg_lap_seconds,
+    b.avg_lap_seconds - avg(b.avg_lap_seconds) OVER (PARTITION BY b.race_id, b.constructor_id)
+      AS pace_vs_teammate_s,
+    CASE WHEN w.winner_avg_lap_seconds <> 0 THEN b.avg_lap_seconds / w.winner_avg_lap_seconds END
+      AS pace_vs_winner_ratio
+  FROM drp_base b
+  LEFT JOIN (SELECT race_id, arg_min(avg_lap_seconds, driver_id) AS winner_avg_lap_seconds
+    FROM drp_base WHERE finish_position = 1 GROUP BY race_id) w ON w.race_id = b.race_id),
+lpn_t AS (
+  SELECT l.race_id, l.season, l."round", l.race_date, l.driver_id, l.lap, l.position_at_lap,
+    l.lap_time, b.baseline_lap_time,
+    CASE WHEN {_ms('b.baseline_lap_time')} <> 0
+      THEN {_ms('l.lap_time')}::DOUBLE / {_ms('b.baseline_lap_time')} END AS lap_time_ratio,
+    {_ms('l.lap_time')} - {_ms('b.baseline_lap_time')} AS lap_time_delta_ms
+  FROM laps_t l
+  LEFT JOIN (SELECT x.race_id,
+      to_microseconds(CAST(floor(quantile_cont({_us('x.lap_time')}, 0.5)) AS BIGINT))
+        AS baseline_lap_time
+    FROM laps_t x WHERE EXISTS (SELECT 1 FROM results_t r WHERE r.race_id = x.race_id
+      AND r.driver_id = x.driver_id AND r.finish_position BETWEEN 1 AND 5)
+    GROUP BY x.race_id) b ON b.race_id = l.race_id),
+pse_base AS (
+  SELECT p.race_id, p.season, p."round", p.race_date, p.driver_id, p.stop_number, p.lap,
+    p.clock_time, p.stop_duration, c.circuit_id, r.constructor_id,
+    {_ms('p.stop_duration')} / 1000.0 AS stop_seconds
+  FROM pit_t p
+  LEFT JOIN races_t c ON c.race_id = p.race_id
+  LEFT JOIN results_t r ON r.race_id = p.race_id AND r.driver_id = p.driver_id),
+pse_t AS (
+  SELECT *,
+    CASE WHEN stop_seconds IS NOT NULL THEN CAST(rank() OVER (PARTITION BY race_id
+      ORDER BY stop_seconds NULLS LAST) AS BIGINT) END AS rank_in_race,
+    CASE WHEN stop_seconds IS NOT NULL THEN CAST(rank() OVER (PARTITION BY season, constructor_id
+      ORDER BY stop_seconds NULLS LAST) AS BIGINT) END AS rank_in_constructor_season,
+    CASE WHEN stop_seconds IS NOT NULL THEN CAST(rank() OVER (PARTITION BY circuit_id
+      ORDER BY stop_seconds NULLS LAST) AS BIGINT) END AS rank_at_circuit_alltime,
+    CASE WHEN stop_seconds IS NOT NULL THEN
+      ((rank() OVER (PARTITION BY circuit_id ORDER BY stop_seconds NULLS LAST)
+        + count(stop_seconds) OVER (PARTITION BY circuit_id ORDER BY stop_seconds NULLS LAST
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) / 2.0)
+      / count(*) OVER (PARTITION BY circuit_id) END AS circuit_percentile
+  FROM pse_base),
+race_narrative_t AS (
+  SELECT f.race_id, f.season, f."round", f.race_date, f.race_name, f.circuit_id, f.winner_driver_id,
+    f.winner_constructor_id, f.pole_driver_id, f.fastest_lap_driver_id, f.fastest_lap_time,
+    f.n_dnfs, f.n_starters, f.n_pit_stops, f.total_laps, mv.biggest_mover_driver,
+    mv.biggest_mover_positions, fl.biggest_faller_driver, fl.biggest_faller_positions
+  FROM race_facts_t f
+  LEFT JOIN (SELECT race_id, driver_id AS biggest_mover_driver,
+      positions_gained AS biggest_mover_positions
+    FROM drp_t WHERE positions_gained IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY positions_gained DESC, driver_id) = 1
+    ) mv ON mv.race_id = f.race_id
+  LEFT JOIN (SELECT race_id, driver_id AS biggest_faller_driver,
+      positions_gained AS biggest_faller_positions
+    FROM drp_t WHERE positions_gained IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY positions_gained, driver_id) = 1
+    ) fl ON fl.race_id = f.race_id)
+"""
+
+
 def _with(select: str) -> str:
-    return f"WITH {TYPED_CTES.strip()},\n{FACT_CTES.strip()}\n{select.strip()}\n"
+    return (f"WITH {TYPED_CTES.strip()},\n{FACT_CTES.strip()},\n{PERFORMANCE_CTES.strip()}\n"
+            f"{select.strip()}\n")
 
 
 ORACLES: dict[str, str] = {
@@ -359,3 +446,231 @@ LEFT JOIN (SELECT season, max(final_points) AS max_points FROM driver_standings_
   USING (season)
 WHERE NOT coalesce(s.champion_points = m.max_points, false)"""),
 }
+
+_MORE: dict[str, str] = {
+    "driver_race_performance": "SELECT * FROM drp_t",
+    "constructor_race_performance": """
+SELECT race_id, season, "round", race_date, constructor_id,
+  CAST(coalesce(sum(CAST(points AS DECIMAL(38,6))), 0) AS DOUBLE) AS constructor_points,
+  min(finish_position) AS best_finish, max(finish_position) AS worst_finish,
+  avg(avg_lap_seconds) AS avg_lap_seconds, CAST(count(*) AS BIGINT) AS n_cars,
+  CAST(count(*) FILTER (WHERE NOT finished_flag) AS BIGINT) AS n_dnfs,
+  CAST(count(*) FILTER (WHERE finish_position <= 3) AS BIGINT) AS n_podiums,
+  NOT coalesce(bool_or(finished_flag), false) AS double_dnf,
+  bool_and(coalesce(finish_position <= 3, false)) AS double_podium
+FROM drp_t GROUP BY race_id, season, "round", race_date, constructor_id""",
+    "lap_pace_normalized": "SELECT * FROM lpn_t",
+    "pit_stop_efficiency": "SELECT * FROM pse_t",
+    "driver_form": """
+SELECT race_id, season, "round", race_date, driver_id, points, finish_position, finished_flag,
+  avg(points) OVER w5 AS avg_points_5r, avg(finish_position) OVER w5 AS avg_finish_5r,
+  avg(CASE WHEN finish_position IS NULL THEN NULL WHEN finish_position <= 3 THEN 1.0 ELSE 0.0 END)
+    OVER w5 AS podium_rate_5r,
+  avg(CASE WHEN finished_flag IS NULL THEN NULL WHEN finished_flag THEN 0.0 ELSE 1.0 END)
+    OVER w5 AS dnf_rate_5r,
+  CAST(count(*) OVER wall AS BIGINT) AS races_to_date
+FROM results_t
+WINDOW w5 AS (PARTITION BY driver_id ORDER BY race_date NULLS FIRST, race_id NULLS FIRST
+    ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+  wall AS (PARTITION BY driver_id ORDER BY race_date NULLS FIRST, race_id NULLS FIRST
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""",
+    "teammate_h2h": """
+SELECT season, constructor_id, driver_a, driver_b,
+  CAST(count(*) FILTER (WHERE fa IS NOT NULL AND fb IS NOT NULL AND fa < fb) AS BIGINT) AS a_wins,
+  CAST(count(*) FILTER (WHERE fa IS NOT NULL AND fb IS NOT NULL AND fa >= fb) AS BIGINT) AS b_wins,
+  CAST(count(*) FILTER (WHERE fa IS NOT NULL AND fb IS NOT NULL) AS BIGINT) AS races_compared,
+  CAST(coalesce(sum(CAST(pa - pb AS DECIMAL(38,6))), 0) AS DOUBLE) AS a_points_advantage,
+  avg(la - lb) AS a_avg_pace_advantage_s,
+  CASE WHEN count(*) FILTER (WHERE fa IS NOT NULL AND fb IS NOT NULL) > 0 THEN
+    count(*) FILTER (WHERE fa IS NOT NULL AND fb IS NOT NULL AND fa < fb)::DOUBLE
+    / count(*) FILTER (WHERE fa IS NOT NULL AND fb IS NOT NULL) END AS a_win_rate
+FROM (SELECT a.season, a.constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b,
+    a.finish_position AS fa, b.finish_position AS fb, a.points AS pa, b.points AS pb,
+    a.avg_lap_seconds AS la, b.avg_lap_seconds AS lb
+  FROM drp_t a JOIN drp_t b ON a.race_id = b.race_id AND a.season = b.season
+    AND a.constructor_id = b.constructor_id AND a.driver_id < b.driver_id)
+GROUP BY season, constructor_id, driver_a, driver_b""",
+    "circuit_difficulty_index": f"""
+SELECT circuit_id, avg_dnf_rate, avg_stops_per_driver, n_races_in_window, lap_time_cv,
+  CASE WHEN s1 <> 0 THEN (avg_dnf_rate - m1) / s1 END AS avg_dnf_rate_z,
+  CASE WHEN s2 <> 0 THEN (avg_stops_per_driver - m2) / s2 END AS avg_stops_per_driver_z,
+  CASE WHEN s3 <> 0 THEN (lap_time_cv - m3) / s3 END AS lap_time_cv_z,
+  coalesce(CASE WHEN s1 <> 0 THEN (avg_dnf_rate - m1) / s1 END, 0)
+  + coalesce(CASE WHEN s2 <> 0 THEN (avg_stops_per_driver - m2) / s2 END, 0)
+  + coalesce(CASE WHEN s3 <> 0 THEN (lap_time_cv - m3) / s3 END, 0) AS difficulty_index
+FROM (SELECT pc.*, lv.lap_time_cv FROM
+    (SELECT circuit_id,
+       avg(CASE WHEN n_starters <> 0 THEN n_dnfs::DOUBLE / n_starters END) AS avg_dnf_rate,
+       avg(avg_stops_per_driver) AS avg_stops_per_driver,
+       CAST(count(*) AS BIGINT) AS n_races_in_window
+     FROM race_facts_t GROUP BY circuit_id) pc
+    LEFT JOIN (SELECT r.circuit_id,
+       CASE WHEN avg({_ms('l.lap_time')}) <> 0
+         THEN stddev_samp({_ms('l.lap_time')}::DOUBLE) / avg({_ms('l.lap_time')}::DOUBLE) END
+         AS lap_time_cv
+     FROM laps_t l JOIN races_t r ON r.race_id = l.race_id GROUP BY r.circuit_id) lv
+    ON lv.circuit_id = pc.circuit_id) j
+CROSS JOIN (SELECT avg(avg_dnf_rate) AS m1, stddev_samp(avg_dnf_rate) AS s1,
+    avg(avg_stops_per_driver) AS m2, stddev_samp(avg_stops_per_driver) AS s2,
+    avg(lap_time_cv) AS m3, stddev_samp(lap_time_cv) AS s3
+  FROM (SELECT pc.*, lv.lap_time_cv FROM
+    (SELECT circuit_id,
+       avg(CASE WHEN n_starters <> 0 THEN n_dnfs::DOUBLE / n_starters END) AS avg_dnf_rate,
+       avg(avg_stops_per_driver) AS avg_stops_per_driver
+     FROM race_facts_t GROUP BY circuit_id) pc
+    LEFT JOIN (SELECT r.circuit_id,
+       CASE WHEN avg({_ms('l.lap_time')}) <> 0
+         THEN stddev_samp({_ms('l.lap_time')}::DOUBLE) / avg({_ms('l.lap_time')}::DOUBLE) END
+         AS lap_time_cv
+     FROM laps_t l JOIN races_t r ON r.race_id = l.race_id GROUP BY r.circuit_id) lv
+    ON lv.circuit_id = pc.circuit_id)) m""",
+    "pit_crew_ranking": """
+SELECT season, constructor_id, n_stops, median_stop_s, p95_stop_s, iqr_stop_s, fastest_stop_s,
+  CASE WHEN median_stop_s IS NOT NULL THEN CAST(rank() OVER (PARTITION BY season
+    ORDER BY median_stop_s NULLS LAST) AS BIGINT) END AS rank_in_season
+FROM (SELECT season, constructor_id, CAST(count(stop_seconds) AS BIGINT) AS n_stops,
+    quantile_cont(stop_seconds, 0.5) AS median_stop_s,
+    quantile_cont(stop_seconds, 0.95) AS p95_stop_s,
+    quantile_cont(stop_seconds, 0.75) - quantile_cont(stop_seconds, 0.25) AS iqr_stop_s,
+    min(stop_seconds) AS fastest_stop_s
+  FROM pse_t GROUP BY season, constructor_id)""",
+    "pace_evolution": """
+SELECT season, driver_id, CAST(date_trunc('month', race_date) AS DATE) AS race_date,
+  avg(lap_time_ratio) AS avg_lap_ratio, quantile_cont(lap_time_ratio, 0.5) AS median_lap_ratio,
+  CAST(count(*) AS BIGINT) AS n_laps
+FROM lpn_t GROUP BY season, driver_id, CAST(date_trunc('month', race_date) AS DATE)""",
+    "race_narrative": "SELECT * FROM race_narrative_t",
+    "report_race_narrative": f"""
+SELECT race_id, season, "round", race_date, race_name, circuit_id, winner_driver_id,
+  winner_constructor_id, pole_driver_id, fastest_lap_driver_id,
+  {_ms('fastest_lap_time')} AS fastest_lap_time, n_dnfs, n_starters, n_pit_stops, total_laps,
+  biggest_mover_driver, biggest_mover_positions, biggest_faller_driver, biggest_faller_positions
+FROM race_narrative_t ORDER BY season, "round" """,
+    "export_csv_durations": f"""
+SELECT race_id, season, "round", race_date, driver_id, lap, position_at_lap,
+  {_ms('lap_time')} AS lap_time
+FROM laps_t""",
+    "quarantine_lap_times": f"""
+SELECT season, "round", lap, driverId, position, time, reason FROM (
+  SELECT *, CASE
+      WHEN {_int('lap')} IS NULL THEN 'bad_lap'
+      WHEN NOT coalesce(regexp_full_match(trim(time), '{_CLOCK}'), false) THEN 'bad_time'
+      WHEN position IS NOT NULL AND {_int('position')} IS NULL THEN 'bad_position' END AS reason
+  FROM (SELECT DISTINCT * FROM lap_times))
+WHERE reason IS NOT NULL""",
+    "streaming_running_order": f"""
+SELECT {_RACE_ID_RAW} AS race_id, driverId AS driver_id,
+  CAST(count(lap) AS BIGINT) AS laps_seen, max(lap) AS last_lap,
+  arg_max_null(position, lap) AS position_at_last_lap, sum(ms) AS total_time_ms
+FROM (SELECT season, "round", driverId, {_int('lap')} AS lap, {_int('position')} AS position,
+    {_ms(_clock('time'))} AS ms
+  FROM (SELECT * FROM lap_times
+    QUALIFY row_number() OVER (PARTITION BY season, "round", driverId, lap ORDER BY position, time) = 1))
+GROUP BY 1, 2""",
+    "check_unique_key": """
+SELECT 'results' AS table_name, race_id || '|' || driver_id AS key_value, CAST(count(*) AS BIGINT) AS n_rows
+FROM results_t GROUP BY race_id, driver_id HAVING count(*) > 1
+UNION ALL SELECT 'qualifying', race_id || '|' || driver_id, count(*) FROM qualifying_t
+  GROUP BY race_id, driver_id HAVING count(*) > 1
+UNION ALL SELECT 'pit_stops', race_id || '|' || driver_id || '|' || coalesce(stop_number::VARCHAR, ''),
+  count(*) FROM pit_t GROUP BY race_id, driver_id, stop_number HAVING count(*) > 1
+UNION ALL SELECT 'lap_times', race_id || '|' || driver_id || '|' || lap::VARCHAR, count(*) FROM laps_t
+  GROUP BY race_id, driver_id, lap HAVING count(*) > 1
+UNION ALL SELECT 'races', race_id, count(*) FROM races_t GROUP BY race_id HAVING count(*) > 1""",
+    "check_not_null": """
+SELECT 'results' AS table_name, c AS column_name, CAST(n AS BIGINT) AS n_nulls FROM (
+  SELECT 'race_id' AS c, count(*) FILTER (WHERE race_id IS NULL) AS n FROM results_t
+  UNION ALL SELECT 'driver_id', count(*) FILTER (WHERE driver_id IS NULL) FROM results_t
+  UNION ALL SELECT 'constructor_id', count(*) FILTER (WHERE constructor_id IS NULL) FROM results_t
+  UNION ALL SELECT 'season', count(*) FILTER (WHERE season IS NULL) FROM results_t
+  UNION ALL SELECT 'round', count(*) FILTER (WHERE "round" IS NULL) FROM results_t)
+UNION ALL SELECT 'lap_times', c, n FROM (
+  SELECT 'race_id' AS c, count(*) FILTER (WHERE race_id IS NULL) AS n FROM laps_t
+  UNION ALL SELECT 'driver_id', count(*) FILTER (WHERE driver_id IS NULL) FROM laps_t
+  UNION ALL SELECT 'lap', count(*) FILTER (WHERE lap IS NULL) FROM laps_t)
+UNION ALL SELECT 'drivers', c, n FROM (
+  SELECT 'driver_id' AS c, count(*) FILTER (WHERE driver_id IS NULL) AS n FROM drivers_t
+  UNION ALL SELECT 'full_name', count(*) FILTER (WHERE full_name IS NULL) FROM drivers_t)""",
+    "check_range": """
+SELECT 'results' AS table_name, 'grid_position' AS column_name, '0' AS lo, '30' AS hi,
+  CAST(count(*) FILTER (WHERE grid_position NOT BETWEEN 0 AND 30) AS BIGINT) AS n_violations FROM results_t
+UNION ALL SELECT 'results', 'finish_position', '1', '30',
+  count(*) FILTER (WHERE finish_position NOT BETWEEN 1 AND 30) FROM results_t
+UNION ALL SELECT 'results', 'points', '0', '26', count(*) FILTER (WHERE points NOT BETWEEN 0 AND 26) FROM results_t
+UNION ALL SELECT 'results', 'laps_completed', '0', '100',
+  count(*) FILTER (WHERE laps_completed NOT BETWEEN 0 AND 100) FROM results_t
+UNION ALL SELECT 'lap_times', 'lap', '1', '100', count(*) FILTER (WHERE lap NOT BETWEEN 1 AND 100) FROM laps_t
+UNION ALL SELECT 'pit_stops', 'stop_duration', '1 s', '120 s',
+  count(*) FILTER (WHERE stop_duration NOT BETWEEN INTERVAL 1 SECOND AND INTERVAL 120 SECOND) FROM pit_t""",
+    "check_foreign_key": """
+SELECT 'results.race_id->races' AS relation, coalesce(race_id, '') AS key_value,
+  CAST(count(*) AS BIGINT) AS n_rows
+FROM results_t r WHERE NOT EXISTS (SELECT 1 FROM races_t p WHERE p.race_id = r.race_id) GROUP BY race_id
+UNION ALL SELECT 'results.driver_id->drivers', coalesce(driver_id, ''), count(*) FROM results_t r
+  WHERE NOT EXISTS (SELECT 1 FROM drivers_t p WHERE p.driver_id = r.driver_id) GROUP BY driver_id
+UNION ALL SELECT 'results.constructor_id->constructors', coalesce(constructor_id, ''), count(*)
+  FROM results_t r WHERE NOT EXISTS (SELECT 1 FROM constructors_t p WHERE p.constructor_id = r.constructor_id)
+  GROUP BY constructor_id
+UNION ALL SELECT 'lap_times.race_id|driver_id->results', coalesce(race_id, '') || '|' || coalesce(driver_id, ''),
+  count(*) FROM laps_t c WHERE NOT EXISTS (SELECT 1 FROM results_t p
+    WHERE p.race_id = c.race_id AND p.driver_id = c.driver_id) GROUP BY race_id, driver_id
+UNION ALL SELECT 'pit_stops.race_id|driver_id->results', coalesce(race_id, '') || '|' || coalesce(driver_id, ''),
+  count(*) FROM pit_t c WHERE NOT EXISTS (SELECT 1 FROM results_t p
+    WHERE p.race_id = c.race_id AND p.driver_id = c.driver_id) GROUP BY race_id, driver_id""",
+    "check_pattern": """
+SELECT 'races' AS table_name, 'race_id' AS column_name, race_id AS value, CAST(count(*) AS BIGINT) AS n_rows
+FROM races_t WHERE race_id IS NOT NULL AND NOT regexp_full_match(race_id, '\\d{4}_\\d{2}') GROUP BY race_id
+UNION ALL SELECT 'circuits', 'circuit_id', circuit_id, count(*) FROM circuits_t
+  WHERE circuit_id IS NOT NULL AND NOT regexp_full_match(circuit_id, '[a-z0-9_]+') GROUP BY circuit_id
+UNION ALL SELECT 'constructors', 'constructor_id', constructor_id, count(*) FROM constructors_t
+  WHERE constructor_id IS NOT NULL AND NOT regexp_full_match(constructor_id, '[a-z0-9_]+')
+  GROUP BY constructor_id
+UNION ALL SELECT 'drivers', 'driver_code', driver_code, count(*) FROM drivers_t
+  WHERE driver_code IS NOT NULL AND NOT regexp_full_match(driver_code, '[A-Z]{3}') GROUP BY driver_code""",
+    "check_dense_sequence": """
+SELECT 'pit_stop_number' AS check_name, coalesce(race_id, '') || '|' || coalesce(driver_id, '') AS group_key,
+  CAST(min(stop_number) AS BIGINT) AS min_value, CAST(max(stop_number) AS BIGINT) AS max_value,
+  CAST(count(DISTINCT stop_number) AS BIGINT) AS n_distinct
+FROM pit_t GROUP BY race_id, driver_id
+HAVING NOT coalesce(min(stop_number) = 1 AND max(stop_number) = count(DISTINCT stop_number), false)
+UNION ALL SELECT 'standing', coalesce(race_id, ''), min(standing_after_race), max(standing_after_race),
+  count(DISTINCT standing_after_race) FROM championship_state_t GROUP BY race_id
+HAVING NOT coalesce(min(standing_after_race) = 1
+  AND max(standing_after_race) = count(DISTINCT standing_after_race), false)""",
+    "check_row_count": """
+SELECT 'lap_pace_rows' AS check_name, (SELECT count(*) FROM lpn_t) AS actual,
+  (SELECT count(*) FROM laps_t) AS expected,
+  (SELECT count(*) FROM lpn_t) = (SELECT count(*) FROM laps_t) AS passed
+UNION ALL SELECT 'laps_min', (SELECT count(*) FROM laps_t), 5000, (SELECT count(*) FROM laps_t) >= 5000
+UNION ALL SELECT 'results_min', (SELECT count(*) FROM results_t), 400, (SELECT count(*) FROM results_t) >= 400
+UNION ALL SELECT 'races_min', (SELECT count(*) FROM races_t), 20, (SELECT count(*) FROM races_t) >= 20""",
+    "check_key_sets": """
+SELECT 'summary_seasons' AS check_name, CAST(season AS VARCHAR) AS key_value, 'left_only' AS side
+FROM (SELECT DISTINCT season FROM driver_standings_t WHERE final_position = 1
+      EXCEPT SELECT season FROM season_summary_t)
+UNION ALL SELECT 'summary_seasons', CAST(season AS VARCHAR), 'right_only'
+FROM (SELECT season FROM season_summary_t
+      EXCEPT SELECT DISTINCT season FROM driver_standings_t WHERE final_position = 1)
+UNION ALL SELECT 'results_races', race_id, 'left_only'
+FROM (SELECT DISTINCT race_id FROM results_t EXCEPT SELECT race_id FROM races_t)""",
+}
+
+ORACLES.update({name: _with(sql) for name, sql in _MORE.items()})
+
+# Season totals per driver from the raw race and sprint rows, each entry once.
+ORACLES["streaming_championship_state"] = f"""
+SELECT season, driver_id, round(sum(coalesce(points, 0)), 6) AS total_points,
+  CAST(count(DISTINCT "round") AS BIGINT) AS races_entered,
+  CAST(count(*) FILTER (WHERE win) AS BIGINT) AS wins, max("round") AS last_round
+FROM (
+  SELECT DISTINCT 'race' AS kind, TRY_CAST(season AS INTEGER) AS season,
+    {_json('Driver', 'driverId')} AS driver_id, TRY_CAST("round" AS INTEGER) AS "round",
+    TRY_CAST(points AS DOUBLE) AS points,
+    coalesce({_int('position')} = 1 AND regexp_full_match(positionText, '\\d+'), false) AS win
+  FROM race_results
+  UNION ALL
+  SELECT DISTINCT 'sprint', TRY_CAST(season AS INTEGER), {_json('Driver', 'driverId')},
+    TRY_CAST("round" AS INTEGER), TRY_CAST(points AS DOUBLE), false
+  FROM sprint_results)
+GROUP BY season, driver_id
+"""

@@ -39,13 +39,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def default_lake_root(spark: SparkSession, raw_dir: str) -> str:
-    """Lake folder for a raw-data folder: ``pitwall.lake.dir`` if set, else one per
-    raw folder under the shared folder."""
-    configured = spark.conf.get(LAKE_DIR_SETTING, None)
-    if configured:
-        return configured.rstrip("/")
+    """Lake folder for a raw-data folder: one per raw folder under ``pitwall.lake.dir``
+    if set, else under the shared folder."""
+    base = spark.conf.get(LAKE_DIR_SETTING, None) or f"{shared_dir(spark)}/pitwall-lake"
     tag = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/pitwall-lake/{os.path.basename(raw_dir.rstrip('/'))}-{tag}"
+    return f"{base.rstrip('/')}/{os.path.basename(raw_dir.rstrip('/'))}-{tag}"
 
 
 class Lake:
