@@ -37,6 +37,26 @@ CIRCUIT_JSON = "circuitId string"
 
 RACE_KEYS = ["race_id", "season", "round", "race_date"]
 
+# Raw fact rows that agree on these fields are copies of one another (a promise
+# of the source), so one row per key is exactly one row per distinct raw row.
+RAW_COPY_KEYS = {
+    "race_results": ["season", "round", "Driver"],
+    "qualifying": ["season", "round", "Driver"],
+    "sprint_results": ["season", "round", "Driver"],
+    "pit_stops": ["season", "round", "driverId", "stop"],
+    "lap_times": ["season", "round", "driverId", "lap"],
+}
+
+
+def drop_copies(raw: DataFrame, table: str) -> DataFrame:
+    """Identical repeated raw rows once.
+
+    Deduplicating on the copy key instead of the whole row gives the same rows
+    and lets Spark prune the raw columns a query does not use, so the shuffle
+    carries only what is needed.
+    """
+    return raw.dropDuplicates(RAW_COPY_KEYS[table])
+
 
 def calendar_keys(races: DataFrame) -> DataFrame:
     """(season, round) -> race_id, race_date, from the typed calendar, for broadcast."""
@@ -156,7 +176,7 @@ def _finished(status: str = "status") -> Column:
 def clean_results(raw: DataFrame, races: DataFrame) -> DataFrame:
     """Typed race results; identical repeated raw rows count once."""
     fl = json_struct("FastestLap", FASTEST_LAP_JSON)
-    typed = raw.distinct().select(
+    typed = drop_copies(raw, "race_results").select(
         *_season_round(),
         json_struct("Driver", DRIVER_JSON)["driverId"].alias("driver_id"),
         json_struct("Constructor", CONSTRUCTOR_JSON)["constructorId"].alias("constructor_id"),
@@ -179,7 +199,7 @@ def clean_results(raw: DataFrame, races: DataFrame) -> DataFrame:
 
 def clean_qualifying(raw: DataFrame, races: DataFrame) -> DataFrame:
     """Typed qualifying; best of the three sessions and the gap to the race's fastest best."""
-    typed = raw.distinct().select(
+    typed = drop_copies(raw, "qualifying").select(
         *_season_round(),
         json_struct("Driver", DRIVER_JSON)["driverId"].alias("driver_id"),
         json_struct("Constructor", CONSTRUCTOR_JSON)["constructorId"].alias("constructor_id"),
@@ -203,7 +223,7 @@ def clean_qualifying(raw: DataFrame, races: DataFrame) -> DataFrame:
 
 def clean_sprint_results(raw: DataFrame, races: DataFrame) -> DataFrame:
     """Typed sprint results; an empty raw input gives an empty typed table."""
-    typed = raw.distinct().select(
+    typed = drop_copies(raw, "sprint_results").select(
         *_season_round(),
         json_struct("Driver", DRIVER_JSON)["driverId"].alias("driver_id"),
         json_struct("Constructor", CONSTRUCTOR_JSON)["constructorId"].alias("constructor_id"),
@@ -244,7 +264,7 @@ def clean_constructor_standings(raw: DataFrame) -> DataFrame:
 
 def clean_pit_stops(raw: DataFrame, races: DataFrame) -> DataFrame:
     """Typed pit stops; the duration is read only from plain decimal seconds."""
-    typed = raw.distinct().select(
+    typed = drop_copies(raw, "pit_stops").select(
         *_season_round(),
         F.col("driverId").alias("driver_id"),
         lenient("stop", "int").alias("stop_number"),
@@ -270,7 +290,7 @@ def _typed_laps(raw: DataFrame, races: DataFrame) -> DataFrame:
 
 def clean_lap_times(raw: DataFrame, races: DataFrame) -> DataFrame:
     """Typed lap timing, one row per driver-lap; identical repeated raw rows count once."""
-    return _typed_laps(raw.distinct(), races)
+    return _typed_laps(drop_copies(raw, "lap_times"), races)
 
 
 LAP_QUARANTINE_REASONS = ["bad_lap", "bad_time", "bad_position"]
