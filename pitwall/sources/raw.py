@@ -24,11 +24,22 @@ def conform(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 class RawTables:
-    """Reads raw tables named ``<raw_dir>/<name>.parquet``."""
+    """Reads raw tables named ``<raw_dir>/<name>.parquet``.
 
-    def __init__(self, spark: SparkSession, raw_dir: str):
+    ``seasons`` restricts every table with a season column to those seasons;
+    the filter reaches the Parquet scan (and prunes ``season=YYYY`` folders
+    when the raw tables are laid out that way).
+    """
+
+    def __init__(self, spark: SparkSession, raw_dir: str, seasons: list[int] | None = None):
         self.spark = spark
         self.raw_dir = raw_dir.rstrip("/")
+        self.seasons = [str(s) for s in seasons] if seasons else None
+
+    def _chosen(self, df: DataFrame) -> DataFrame:
+        if self.seasons is None or "season" not in df.columns:
+            return df
+        return df.where(F.col("season").isin(self.seasons))
 
     def path(self, name: str) -> str:
         return f"{self.raw_dir}/{name}.parquet"
@@ -36,7 +47,7 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         """The raw table with its declared columns."""
         df = self.spark.read.parquet(self.path(name))
-        return conform(df, RAW_COLUMNS[name]) if name in RAW_COLUMNS else df
+        return self._chosen(conform(df, RAW_COLUMNS[name]) if name in RAW_COLUMNS else df)
 
     def optional(self, name: str) -> DataFrame:
         """Like ``table``, but a missing table or one without columns has no rows."""
@@ -48,7 +59,7 @@ class RawTables:
             return empty
         if not df.columns:
             return empty
-        return conform(df, columns)
+        return self._chosen(conform(df, columns))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_COLUMNS:
