@@ -345,7 +345,7 @@ def _with(select: str) -> str:
             f"{select.strip()}\n")
 
 
-ORACLES: dict[str, str] = {
+REFERENCE_SQL: dict[str, str] = {
     "clean_seasons": """
 SELECT DISTINCT CAST(season AS INTEGER) AS season,
   'http://wiki.racing.example/wiki/' || CAST(season AS INTEGER)::VARCHAR || '_season' AS url
@@ -655,10 +655,10 @@ UNION ALL SELECT 'results_races', race_id, 'left_only'
 FROM (SELECT DISTINCT race_id FROM results_t EXCEPT SELECT race_id FROM races_t)""",
 }
 
-ORACLES.update({name: _with(sql) for name, sql in _MORE.items()})
+REFERENCE_SQL.update({name: _with(sql) for name, sql in _MORE.items()})
 
 # Season totals per driver from the raw race and sprint rows, each entry once.
-ORACLES["streaming_championship_state"] = f"""
+REFERENCE_SQL["streaming_championship_state"] = f"""
 SELECT season, driver_id, round(sum(coalesce(points, 0)), 6) AS total_points,
   CAST(count(DISTINCT "round") AS BIGINT) AS races_entered,
   CAST(count(*) FILTER (WHERE win) AS BIGINT) AS wins, max("round") AS last_round
