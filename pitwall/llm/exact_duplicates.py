@@ -11,6 +11,7 @@ from __future__ import annotations
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pitwall.llm.storage import new_folder
 
@@ -18,7 +19,7 @@ ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def lower_ascii(text):
     """Lower-case A-Z and leave all other characters as they are."""
     return pc.ascii_lower(text)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.benchmark_leaks import benchmark_passages
 from pitwall.llm.exact_duplicates import exact_duplicates
+from pitwall.llm.near_duplicates import near_duplicates
 from pitwall.llm.packing import pack_documents
 from pitwall.llm.token_files import read_token_files, write_token_files
+from pitwall.llm.toxicity import held_out, toxicity_score, train
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +50,16 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         "doc.doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of documents that are not held out."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model = train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest doc_id of its group of near duplicates."""
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
