@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.benchmark_leaks import benchmark_passages
 from pitwall.llm.exact_duplicates import exact_duplicates
+from pitwall.llm.main_text import main_text
 from pitwall.llm.near_duplicates import near_duplicates
 from pitwall.llm.packing import pack_documents
 from pitwall.llm.token_files import read_token_files, write_token_files
@@ -63,3 +64,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest doc_id of its group of near duplicates."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "slot")
