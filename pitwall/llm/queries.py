@@ -10,6 +10,7 @@ from pitwall.llm.exact_duplicates import exact_duplicates
 from pitwall.llm.main_text import main_text
 from pitwall.llm.near_duplicates import near_duplicates
 from pitwall.llm.packing import pack_documents
+from pitwall.llm.repeated_text import without_repeated_text
 from pitwall.llm.token_files import read_token_files, write_token_files
 from pitwall.llm.toxicity import held_out, toxicity_score, train
 
@@ -70,3 +71,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = main_text(spark.read.parquet(f"{folder}/pages.parquet"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "slot")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands elsewhere, and a digest of the rest."""
+    found = without_repeated_text(spark.read.parquet(f"{folder}/documents.parquet"))
+    return found.select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
