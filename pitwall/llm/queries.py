@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.benchmark_leaks import benchmark_passages
+from pitwall.llm.chat_views import chat_views
 from pitwall.llm.exact_duplicates import exact_duplicates
 from pitwall.llm.main_text import main_text
 from pitwall.llm.near_duplicates import near_duplicates
 from pitwall.llm.packing import pack_documents
 from pitwall.llm.repeated_text import without_repeated_text
+from pitwall.llm.similar_lines import without_similar_lines
 from pitwall.llm.token_files import read_token_files, write_token_files
 from pitwall.llm.toxicity import held_out, toxicity_score, train
 
@@ -79,3 +81,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def dialogue_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dialogue as a training text from the view of each of its speakers."""
+    return chat_views(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without lines that nearly equal an earlier one."""
+    return without_similar_lines(spark.read.parquet(f"{folder}/documents.parquet"))
