@@ -28,8 +28,8 @@ WINDOW = 400
 GRAM, NEAR = 32, 128
 #: An anchor with more occurrences is dealt out by distance, in steps that shrink as it gets more common.
 COMMON = 1000
-#: Bytes of pieces that are sorted at once.
-BLOCK_BYTES = 1_500_000
+#: Bytes of pieces that are sorted at once; small enough for a processor's cache.
+BLOCK_BYTES = 250_000
 
 _random = np.random.default_rng(7)
 _BYTES = _random.integers(0, 1 << 63, 256, np.uint64)
@@ -136,7 +136,7 @@ def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names: list[bytes] = []
     data: list[bytes] = []
     times: list[int] = []
-    held, last = 0, None
+    held, size, last = 0, 0, None
 
     def found() -> pa.RecordBatch:
         marks = repeated_windows(data, np.array(times), WINDOW)
@@ -153,13 +153,18 @@ def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for group, name, piece, count in zip(*(batch[n].to_pylist() for n in ("group", "piece", "data", "times")), strict=True):
-            if group != last and held > BLOCK_BYTES:
-                yield found()
-                names, data, times, held = [], [], [], 0
+            if group != last:
+                if data and size == 1 and times[-1] == 1:  # alone in its group, so nothing can equal it
+                    names.pop(), times.pop()
+                    held -= len(data.pop())
+                size = 0
+                if held > BLOCK_BYTES:
+                    yield found()
+                    names, data, times, held = [], [], [], 0
             names.append(name)
             data.append(piece)
             times.append(count)
-            held, last = held + len(piece), group
+            held, last, size = held + len(piece), group, size + 1
     if data:
         yield found()
 

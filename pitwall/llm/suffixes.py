@@ -18,8 +18,11 @@ _BLOCK = 64
 
 def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The least of values[first : last + 1] for each pair; first <= last."""
-    if not len(first):
-        return np.empty(0, values.dtype)
+    result = values[first]
+    wide = np.flatnonzero(first < last)
+    if not len(wide):
+        return result
+    first, last = first[wide], last[wide]
     padded = np.append(values, np.full(-len(values) % _BLOCK + _BLOCK, np.iinfo(values.dtype).max, values.dtype))
     blocks = np.append(padded.reshape(-1, _BLOCK).min(axis=1), np.iinfo(values.dtype).max).astype(values.dtype)
 
@@ -37,7 +40,9 @@ def _range_minima(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
     inside = left <= right
     ends = least(padded, first, np.where(inside, left * _BLOCK, stop))
     starts = least(padded, np.where(inside, right * _BLOCK, stop), stop)
-    return np.minimum(np.minimum(ends, starts), least(blocks, np.where(inside, left, 0), np.where(inside, right, 0)))
+    middle = least(blocks, np.where(inside, left, 0), np.where(inside, right, 0))
+    result[wide] = np.minimum(np.minimum(ends, starts), middle)
+    return result
 
 
 def symbols(text: np.ndarray) -> np.ndarray:
@@ -67,31 +72,33 @@ def repeated_windows(texts: list[bytes], counts: np.ndarray, window: int) -> np.
     origin = (begins[:, None] + shift).ravel()
     weight = np.repeat(counts, SYMBOL)
 
-    first = np.empty(0, np.int64)  # a suffix's first symbol,
-    tail = np.empty(0, np.int64)  # the place of the rest in the list,
+    first = np.empty(0, np.int32)  # a suffix's first symbol,
+    tail = np.empty(0, np.int32)  # the place of the rest in the list,
     common = np.empty(0, np.int32)  # the symbols in common with the suffix before it,
-    place = np.empty(0, np.int64)  # where it begins in the text,
-    times = np.empty(0, np.int64)  # and how often its text occurs
-    latest = np.full(len(lengths), -1)
+    entry = np.empty(0, np.int32)  # and its number in order of insertion
+    inserted: list[tuple[np.ndarray, np.ndarray]] = []  # where suffixes begin in the text, how often it occurs
+    latest = np.full(len(lengths), -1, np.int32)
     for done in range(int(lengths.max(initial=0))):
         active = np.flatnonzero(lengths > done)
         begin = origin[active] + SYMBOL * (lengths[active] - 1 - done)
-        symbol, rest = codes[begin], latest[active]
-        order = np.lexsort((rest, symbol))
-        active, begin, symbol, rest = active[order], begin[order], symbol[order], rest[order]
-        before = np.searchsorted(first << 32 | tail + 1, symbol << 32 | rest + 1, "right")
-        new = before + np.arange(len(before))
-        old = np.ones(len(first) + len(new), bool)
-        old[new] = False
-        moved = np.append(np.flatnonzero(old), -1)  # the last one is for suffixes without a rest
+        key = codes[begin] << 32 | latest[active] + 1
+        order = np.argsort(key)
+        active, begin, key = active[order], begin[order], key[order]
+        new = np.searchsorted(first.astype(np.int64) << 32 | tail + 1, key, "right") + np.arange(len(key))
+        added = np.zeros(len(first) + len(new) + 1, bool)
+        added[new] = True
+        old = np.flatnonzero(~added[:-1])
+        moved = np.append(old, -1).astype(np.int32)  # the last one is for suffixes without a rest
         merged = []
-        for had, added in ((first, symbol), (tail, rest), (common, 0), (place, begin), (times, weight[active])):
-            both = np.empty(len(old), had.dtype)
-            both[old], both[new] = had, added
+        numbers = np.arange(len(first), len(first) + len(new))
+        for had, more in ((first, key >> 32), (tail, latest[active]), (common, 0), (entry, numbers)):
+            both = np.empty(len(first) + len(new), np.int32)
+            both[old], both[new] = had, more
             merged.append(both)
-        first, tail, shared, place, times = merged
+        first, tail, shared, entry = merged
+        inserted.append((begin, weight[active]))
         # what new suffixes have in common with their neighbours follows from the rests
-        touched = np.flatnonzero(~old[1:] | ~old[:-1]) + 1
+        touched = np.flatnonzero(added[1:-1] | added[:-2]) + 1
         low, high = tail[touched - 1], tail[touched]
         alike = first[touched - 1] == first[touched]
         longer = alike & (low >= 0)
@@ -100,9 +107,12 @@ def repeated_windows(texts: list[bytes], counts: np.ndarray, window: int) -> np.
         common, tail = shared, moved[tail]
         latest[active] = new
 
+    if not inserted:
+        return np.zeros(len(text), bool)
+    place, times = (np.concatenate(parts)[entry] for parts in zip(*inserted, strict=True))
     joined = common >= window // SYMBOL
     group = np.cumsum(~joined)
-    enough = np.bincount(group, times)[group] > 1 if len(group) else joined
+    enough = np.bincount(group, times)[group] > 1
     marks = np.zeros(len(text), bool)
     ends = np.repeat(begins + sizes, sizes)
     marks[place[enough]] = True
