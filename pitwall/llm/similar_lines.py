@@ -27,7 +27,7 @@ MATCH = 80
 CLASSES = 1 << 18
 
 
-@lru_cache(maxsize=500_000)
+@lru_cache(maxsize=100_000)
 def _word(word: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little") >> 1
 

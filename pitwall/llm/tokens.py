@@ -13,7 +13,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Text parts whose ids each process remembers; the memory is emptied when it is full.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 #: How byte-level tokenizers of this family split a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Bytes that byte-level vocabularies write as the Latin-1 character; the others follow from 256 on.

@@ -34,7 +34,7 @@ PRIOR = -11.0
 SENTENCES = re.compile(r"[^.!?\n]+")
 WORDS = re.compile(r"\w+")
 #: Words whose weights each process remembers; the memory is emptied when it is full.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 
 
 def features(word: str) -> list[int]:
