@@ -15,8 +15,13 @@ from pyspark.sql.types import StringType
 
 from pitwall.llm.storage import new_folder
 
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # else each partition of the state reserves many megabytes of disk, however little it holds
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 @F.arrow_udf(StringType())
@@ -44,15 +49,20 @@ def remember(docs: DataFrame, folder: str) -> DataFrame:
     spark = docs.sparkSession
     keys = docs.select(F.col("doc_id").cast("long"), digest(normalised(F.col("text"))).alias("digest"))
     keys.write.mode("append").parquet(f"{folder}/arrived")
-    before = spark.conf.get(PROVIDER_SETTING)
-    spark.conf.set(PROVIDER_SETTING, ROCKS_DB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         arrived = spark.readStream.schema(keys.schema).parquet(f"{folder}/arrived")
         seen = arrived.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         stream = seen.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
         stream.option("checkpointLocation", f"{folder}/state").start().awaitTermination()
     finally:
-        spark.conf.set(PROVIDER_SETTING, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     state = spark.read.format("statestore").load(f"{folder}/state")
     held = state.schema["value"].dataType.names
     return state.select("key.digest", F.col(f"value.{held[0]}").alias("keep_id"), F.col(f"value.{held[1]}").alias("group_size"))
