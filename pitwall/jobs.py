@@ -169,7 +169,7 @@ def season_summary(spark, raw_dir):
 
 # -- reports --------------------------------------------------------------------
 def _report(spark, raw_dir, report: str) -> DataFrame:
-    mart, _ = reports.REPORTS[report]
+    mart, *_ = reports.REPORTS[report]
     lake = _lake(spark, raw_dir)
     lake.write(_tables(spark, raw_dir).mart(mart), "marts", mart)
     out = reports.write_report(lake, report)

@@ -37,35 +37,21 @@ CIRCUIT_JSON = "circuitId string"
 
 RACE_KEYS = ["race_id", "season", "round", "race_date"]
 
-# Raw fact rows that agree on these fields are copies of one another (a promise
-# of the source), so one row per key is exactly one row per distinct raw row.
-RAW_COPY_KEYS = {
-    "race_results": ["season", "round", "Driver"],
-    "qualifying": ["season", "round", "Driver"],
-    "sprint_results": ["season", "round", "Driver"],
-    "pit_stops": ["season", "round", "driverId", "stop"],
-    "lap_times": ["season", "round", "driverId", "lap"],
-}
-
-
-def drop_copies(raw: DataFrame, table: str) -> DataFrame:
-    """Identical repeated raw rows once.
-
-    Deduplicating on the copy key instead of the whole row gives the same rows
-    and lets Spark prune the raw columns a query does not use, so the shuffle
-    carries only what is needed.
-    """
-    return raw.dropDuplicates(RAW_COPY_KEYS[table])
+def drop_copies(raw: DataFrame) -> DataFrame:
+    """Identical repeated raw rows once. Rows that differ in any column all stay, so that an
+    amended row cannot vanish and the key check can report it."""
+    return raw.distinct()
 
 
 def calendar_keys(races: DataFrame) -> DataFrame:
-    """(season, round) -> race_id, race_date, from the typed calendar, for broadcast."""
-    return F.broadcast(races.select("season", "round", "race_id", "race_date"))
+    """(season, round) -> race_date, from the typed calendar, for broadcast."""
+    return F.broadcast(races.select("season", "round", "race_date"))
 
 
 def with_race_keys(df: DataFrame, races: DataFrame) -> DataFrame:
-    """Left-join race_id and race_date by (season, round); null when the race is not scheduled."""
-    return df.join(calendar_keys(races), on=["season", "round"], how="left")
+    """Add race_id, built from season and round, and race_date; the date is null when the race is not scheduled."""
+    keyed = df.withColumn("race_id", race_id("season", "round"))
+    return keyed.join(calendar_keys(races), on=["season", "round"], how="left")
 
 
 def _season_round(season: str = "season", round_: str = "round") -> list[Column]:
@@ -89,12 +75,12 @@ def clean_seasons(raw_races: DataFrame) -> DataFrame:
 def clean_circuits(raw: DataFrame) -> DataFrame:
     """One row per circuit from its earliest season (then smallest name); location decoded."""
     first = keep_first(
-        raw,
+        raw.withColumn("place", json_struct("Location", LOCATION_JSON)),  # every row, so that bad JSON always fails
         ["circuitId"],
         [_season_order(), F.col("circuitName").asc_nulls_last(), F.col("url").asc_nulls_last(),
          F.col("Location").asc_nulls_last()],
     )
-    loc = json_struct("Location", LOCATION_JSON)
+    loc = F.col("place")
     return first.select(
         F.col("circuitId").alias("circuit_id"),
         F.col("circuitName").alias("circuit_name"),
@@ -176,7 +162,7 @@ def _finished(status: str = "status") -> Column:
 def clean_results(raw: DataFrame, races: DataFrame) -> DataFrame:
     """Typed race results; identical repeated raw rows count once."""
     fl = json_struct("FastestLap", FASTEST_LAP_JSON)
-    typed = drop_copies(raw, "race_results").select(
+    typed = drop_copies(raw).select(
         *_season_round(),
         json_struct("Driver", DRIVER_JSON)["driverId"].alias("driver_id"),
         json_struct("Constructor", CONSTRUCTOR_JSON)["constructorId"].alias("constructor_id"),
@@ -199,7 +185,7 @@ def clean_results(raw: DataFrame, races: DataFrame) -> DataFrame:
 
 def clean_qualifying(raw: DataFrame, races: DataFrame) -> DataFrame:
     """Typed qualifying; best of the three sessions and the gap to the race's fastest best."""
-    typed = drop_copies(raw, "qualifying").select(
+    typed = drop_copies(raw).select(
         *_season_round(),
         json_struct("Driver", DRIVER_JSON)["driverId"].alias("driver_id"),
         json_struct("Constructor", CONSTRUCTOR_JSON)["constructorId"].alias("constructor_id"),
@@ -223,7 +209,7 @@ def clean_qualifying(raw: DataFrame, races: DataFrame) -> DataFrame:
 
 def clean_sprint_results(raw: DataFrame, races: DataFrame) -> DataFrame:
     """Typed sprint results; an empty raw input gives an empty typed table."""
-    typed = drop_copies(raw, "sprint_results").select(
+    typed = drop_copies(raw).select(
         *_season_round(),
         json_struct("Driver", DRIVER_JSON)["driverId"].alias("driver_id"),
         json_struct("Constructor", CONSTRUCTOR_JSON)["constructorId"].alias("constructor_id"),
@@ -264,7 +250,7 @@ def clean_constructor_standings(raw: DataFrame) -> DataFrame:
 
 def clean_pit_stops(raw: DataFrame, races: DataFrame) -> DataFrame:
     """Typed pit stops; the duration is read only from plain decimal seconds."""
-    typed = drop_copies(raw, "pit_stops").select(
+    typed = drop_copies(raw).select(
         *_season_round(),
         F.col("driverId").alias("driver_id"),
         lenient("stop", "int").alias("stop_number"),
@@ -290,7 +276,7 @@ def _typed_laps(raw: DataFrame, races: DataFrame) -> DataFrame:
 
 def clean_lap_times(raw: DataFrame, races: DataFrame) -> DataFrame:
     """Typed lap timing, one row per driver-lap; identical repeated raw rows count once."""
-    return _typed_laps(drop_copies(raw, "lap_times"), races)
+    return _typed_laps(drop_copies(raw), races)
 
 
 LAP_QUARANTINE_REASONS = ["bad_lap", "bad_time", "bad_position"]

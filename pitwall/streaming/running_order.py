@@ -29,16 +29,15 @@ def raw_stream(spark: SparkSession, source_dir: str, table: str,
     schema = ", ".join(f"`{c}` string" for c in RAW_COLUMNS[table])
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        .parquet(f"{source_dir}/{table}*.parquet")  # files, or folders of part files
     )
 
 
 def running_order(laps: DataFrame) -> DataFrame:
     """Updating aggregate of raw lap rows (streaming or batch)."""
     season, rnd = F.col("season").try_cast("int"), F.col("round").try_cast("int")
-    typed = laps.dropDuplicates(["season", "round", "driverId", "lap"]).select(
+    typed = laps.dropDuplicates().select(
         race_id(season, rnd).alias("race_id"),
         F.col("driverId").alias("driver_id"),
         F.col("lap").try_cast("int").alias("lap"),

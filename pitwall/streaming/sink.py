@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,9 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     empty = spark.createDataFrame([], schema)
     try:
         log = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty
     values = [c for c in empty.columns if c not in keys]
     newest = log.groupBy(*keys).agg(

@@ -43,3 +43,16 @@ def test_catalog_views_follow_the_lake(spark, lake):
     counts = {r.layer: r.n_views for r in views_per_layer(spark).collect()}
     assert counts["silver"] >= 1 and counts["marts"] >= 1
     assert spark.table("marts.b").agg(F.sum("id")).first()[0] == 6
+
+
+def test_catalog_keeps_views_of_others(spark, lake):
+    register_catalog_views(lake)
+    spark.sql("CREATE OR REPLACE VIEW silver.by_hand AS SELECT 1 AS one")
+    lake.write(spark.range(3), "silver", "own")
+    register_catalog_views(lake)
+    assert spark.table("silver.by_hand").count() == 1
+
+
+def test_csv_export_returns_rows_in_order(spark, lake):
+    df = spark.range(200).repartition(8)
+    assert [r.id for r in export_csv(lake, df, "ids", ["id"]).collect()] == list(range(200))

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pitwall.sources.api_pages import flatten_pages
 from pitwall.sources.raw import RawTables
 
@@ -41,3 +43,19 @@ def test_lap_pages_take_the_lap_number_from_the_lap(spark):
             '{"number": "7", "Timings": [{"driverId": "a", "position": "1", "time": "1:31.2"}]}]}]}}}')
     row = flatten_pages(spark.createDataFrame([(page,)], "value string"), "lap_times").first()
     assert tuple(row) == ("2023", "1", "7", "a", "1", "1:31.2")
+
+
+def test_a_page_that_is_cut_off_fails(spark):
+    # A made-up page whose end is missing.
+    pages = spark.createDataFrame([('{"MRData": {"RaceTable": {"Races": [{"season": "20',)], "value string")
+    with pytest.raises(Exception, match="no RaceTable in page"):
+        flatten_pages(pages, "races").collect()
+
+
+def test_stream_reads_a_table_of_part_files(spark, data_dir, tmp_path):
+    from pitwall.streaming.running_order import refresh_running_order, running_order
+
+    laps = RawTables(spark, os.path.join(data_dir, "sf0.001")).table("lap_times")
+    laps.repartition(2).write.parquet(str(tmp_path / "raw" / "lap_times.parquet"))
+    streamed = refresh_running_order(spark, str(tmp_path / "raw"), str(tmp_path / "state"))
+    assert streamed.count() == running_order(laps).count() > 0
