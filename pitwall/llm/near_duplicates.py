@@ -3,8 +3,9 @@
 Each document's set of 5-word shingles is reduced to the minima of many universal hash functions.
 Documents that agree in all minima of a band meet in its bucket. Comparing all pairs of a bucket
 would grow with the square of a group of copies, so equal sets are one entry, and every entry is
-compared with the bucket's first one and, where that leaves several components in a bucket, with
-the entries next to it in order of size. Pairs whose minima agree often enough are confirmed on
+first compared with the bucket's first one only. Where that leaves several components in a bucket,
+all entries outside its largest component are compared with all entries of other components, block
+by block; only pairs whose minima agree often enough leave a block. All such pairs are confirmed on
 the full sets. Connected components of the confirmed links are the groups of near duplicates.
 """
 
@@ -16,7 +17,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -30,10 +32,8 @@ LINKED = 75
 BANDS, ROWS = 40, 5
 #: The share of equal minima that is below the true similarity of a linked pair by 6 standard deviations.
 LEAST_EQUAL = 0.57
-#: Entries that an entry is compared with in each bucket besides the first one.
-NEIGHBOURS = 8
-#: Larger buckets are split before their entries are put in order.
-BUCKET_ROWS = 10_000
+#: Entries on either side of a block of comparisons.
+BLOCK_ENTRIES = 1000
 
 _SKETCH = pa.schema(
     [
@@ -133,10 +133,53 @@ def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
     return pairs
 
 
-def confirmed(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, name: str) -> DataFrame:
-    """The pairs (a, b) that are links, first by their minima, then by the full sets."""
-    alike = _with_both(pairs, sketches.withColumnRenamed("doc_id", "id"), "minima").where(_alike("a_minima", "b_minima"))
-    alike = stored(alike.select("a", "b"), f"{name}-candidates")
+def _alike_in_block(block: pa.Table) -> pa.Table:
+    """The pairs of a left and a right entry in different components whose minima agree often enough."""
+    left, right = (block.filter(pc.equal(block["left"], side)) for side in (True, False))
+    one, other = (
+        {name: side[name].to_numpy() for name in ("doc_id", "n_shingles", "component", "outside")} for side in (left, right)
+    )
+    a, b = (np.frombuffer(b"".join(side["minima"].to_pylist()), np.uint16).reshape(-1, BANDS * ROWS) for side in (left, right))
+    pairs = []
+    for n, doc_id in enumerate(one["doc_id"]):
+        sizes = np.minimum(other["n_shingles"], one["n_shingles"][n]), np.maximum(other["n_shingles"], one["n_shingles"][n])
+        # Two entries outside the largest component meet twice, once from each side.
+        wanted = (other["component"] != one["component"][n]) & (~other["outside"] | (other["doc_id"] > doc_id))
+        places = np.flatnonzero(wanted & (100 * sizes[0] >= LINKED * sizes[1]))
+        found = other["doc_id"][places[(b[places] == a[n]).mean(axis=1) >= LEAST_EQUAL]] if len(places) else places
+        pairs.append(np.stack([np.minimum(found, doc_id), np.maximum(found, doc_id)]))
+    first, second = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+    return pa.table({"a": pa.array(first, pa.int64()), "b": pa.array(second, pa.int64())})
+
+
+def alike_across_components(buckets: DataFrame, sketches: DataFrame) -> DataFrame:
+    """All pairs (a, b) of a bucket that are in different components and whose minima agree often enough.
+
+    ``buckets`` has ``band``, ``doc_id``, ``n_shingles`` and ``component``. A bucket of any size is
+    dealt out in blocks; what lies in its largest component is never compared with itself.
+    """
+    counts = buckets.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = counts.groupBy("band").agg(
+        F.max_by("component", "n").alias("largest"), F.sum("n").alias("size"), (F.sum("n") - F.max("n")).alias("n_outside")
+    )
+    entries = buckets.join(mixed.where("n_outside > 0"), "band").withColumn("outside", F.col("component") != F.col("largest"))
+    rows, columns = (F.ceil(F.col(name) / BLOCK_ENTRIES) for name in ("n_outside", "size"))
+    place = F.xxhash64("doc_id")
+
+    def cell(left: bool, row: Column, column: Column) -> Column:
+        return F.struct(F.lit(left).alias("left"), row.alias("row"), column.alias("column"))
+
+    as_left = F.transform(F.sequence(F.lit(0), columns - 1), lambda n: cell(True, F.pmod(place, rows), n))
+    as_right = F.transform(F.sequence(F.lit(0), rows - 1), lambda n: cell(False, n, F.pmod(place, columns)))
+    cells = F.when(F.col("outside"), F.concat(as_left, as_right)).otherwise(as_right)
+    dealt = entries.join(sketches.select("doc_id", "minima"), "doc_id").withColumn("cell", F.explode(cells))
+    dealt = dealt.select("band", "cell.*", "doc_id", "n_shingles", "component", "outside", "minima")
+    return dealt.groupBy("band", "row", "column").applyInArrow(_alike_in_block, "a bigint, b bigint").distinct()
+
+
+def confirmed(alike: DataFrame, docs: DataFrame, name: str) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
+    alike = stored(alike, f"{name}-candidates")
     needed = alike.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = docs.join(needed, "doc_id", "left_semi").mapInArrow(_sets, "id bigint, shingles binary")
     links = _with_both(alike, sets, "shingles").where(_linked("a_shingles", "b_shingles"))
@@ -162,27 +205,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     entries = named.join(same.select("doc_id"), "doc_id", "left_anti")
 
     rows = entries.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    heads = rows.groupBy("band").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    heads = rows.groupBy("band").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head != last").drop("last")
     buckets = stored(rows.join(heads, "band"), "buckets")
     with_head = buckets.where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = confirmed(with_head, entries, docs, "first")
+    least = entries.select(F.col("doc_id").alias("id"), "minima")
+    near_head = _with_both(with_head, least, "minima").where(_alike("a_minima", "b_minima")).select("a", "b")
+    links = confirmed(near_head, docs, "first")
     found = connected_components(links)
 
     grouped = buckets.join(found, F.col("doc_id") == F.col("node"), "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "doc_id")).drop("node")
-    part = F.pmod(F.xxhash64("component", "doc_id"), F.ceil(F.col("size") / BUCKET_ROWS))
-    order = Window.partitionBy("band", part).orderBy("n_shingles", "doc_id").rowsBetween(1, NEIGHBOURS)
-    split = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    next_ones = F.collect_list(F.struct(F.col("doc_id").alias("b"), "n_shingles", "component")).over(order)
-    apart = grouped.join(split, "band", "left_semi").withColumn("other", next_ones)
-    wanted = F.filter(
-        "other",
-        lambda other: (other["component"] != F.col("component"))
-        & (F.col("n_shingles") * 100 >= other["n_shingles"] * LINKED),
-    )
-    rest = apart.select(F.col("doc_id").alias("a"), F.explode(wanted).alias("other")).select("a", "other.b")
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = confirmed(rest.join(with_head, ["a", "b"], "left_anti"), entries, docs, "more")
+    grouped = grouped.select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
+    rest = alike_across_components(grouped, entries).join(with_head, ["a", "b"], "left_anti")
+    more = confirmed(rest, docs, "more")
     equal = same.toDF("a", "b")
     groups = connected_components(links.unionByName(more).unionByName(equal))
     component = F.coalesce("component", "doc_id")

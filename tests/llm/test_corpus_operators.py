@@ -12,7 +12,7 @@ from pitwall.llm.benchmark_leaks import benchmark_passages, without_benchmark_pa
 from pitwall.llm.chat_views import chat_views
 from pitwall.llm.exact_duplicates import exact_duplicates
 from pitwall.llm.main_text import main_text
-from pitwall.llm.near_duplicates import near_duplicates
+from pitwall.llm.near_duplicates import BANDS, ROWS, alike_across_components, near_duplicates
 from pitwall.llm.packing import pack_documents
 from pitwall.llm.repeated_text import without_repeated_text
 from pitwall.llm.similar_lines import without_similar_lines
@@ -189,3 +189,16 @@ def test_toxicity_finds_documents_and_sentences(spark):
     right = [(row.p >= 0.5) == bool(row.toxic) for row in scored.collect()]
     assert sum(right) >= 0.97 * len(right)
     assert all("vile" in found.sentence for row in scored.collect() if row.toxic for found in row.s)
+
+
+def test_every_pair_across_components_is_compared(spark, monkeypatch):
+    """Entries of a large bucket meet in blocks: no pair between components is left out or repeated."""
+    monkeypatch.setattr("pitwall.llm.near_duplicates.BLOCK_ENTRIES", 3)
+    same = np.zeros(BANDS * ROWS, np.uint16).tobytes()
+    component = {n: 0 if n < 12 else n // 4 * 4 for n in range(25)}
+    buckets = spark.createDataFrame([(7, n, 10, c) for n, c in component.items()], "band bigint, doc_id bigint, n_shingles bigint, component bigint")
+    sketches = spark.createDataFrame([(n, same) for n in component], "doc_id bigint, minima binary")
+    found = alike_across_components(buckets, sketches).collect()
+    assert sorted(tuple(pair) for pair in found) == [
+        (a, b) for a in component for b in component if a < b and component[a] != component[b]
+    ]
