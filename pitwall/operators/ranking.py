@@ -16,11 +16,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_join(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    left = df.alias("__l")
-    right = other.alias("__r")
+def _look_up(df: DataFrame, histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the histogram's further columns to the rows with its keys and value.
+
+    Rows without value find nothing; a hash of the whole row spreads them over all tasks.
+    """
+    by_value = F.xxhash64(value)
+    spread = F.when(F.col(value).isNull(), F.xxhash64(*df.columns)).otherwise(by_value)
+    left = df.withColumn("__spread", spread).alias("__l")
+    right = histogram.withColumn("__spread", by_value).alias("__r")
     cond = [F.col(f"__l.{k}").eqNullSafe(F.col(f"__r.{k}")) for k in keys]
-    extra = [c for c in other.columns if c not in keys]
+    cond += [F.col(f"__l.{k}") == F.col(f"__r.{k}") for k in (value, "__spread")]
+    extra = [c for c in histogram.columns if c not in (*keys, value)]
     return left.join(right, cond, "left").select(
         *[F.col(f"__l.{c}") for c in df.columns], *[F.col(f"__r.{c}") for c in extra]
     )
@@ -35,6 +42,7 @@ def competition_ranks(
     rank: str = "rank",
     at_or_before: str | None = None,
     partition_size: str | None = None,
+    count_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the competition rank (1, 2, 2, 4) of ``value`` within ``partition_by``.
 
@@ -43,22 +51,25 @@ def competition_ranks(
 
     Optional extra columns: ``at_or_before`` counts the non-null values that
     rank at or before the row's value (ties included), and ``partition_size``
-    counts every row of the partition, null values included.
+    counts every row of the partition, null values included.  Both are null
+    for a null value.
+
+    To add several ranks to the same rows, give those rows without any rank as
+    ``count_from``; else each rank's histogram repeats the work of the ranks before.
     """
     keys = list(partition_by)
-    counted = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    counted = (df if count_from is None else count_from).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     w = Window.partitionBy(*keys).orderBy(order)
     before = F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1))
     upto = F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    is_value = F.col(value).isNotNull()
-    cols = [*keys, value, F.when(is_value, F.coalesce(before, F.lit(0)) + 1).alias(rank)]
+    cols = [*keys, value, (F.coalesce(before, F.lit(0)) + 1).alias(rank)]
     if at_or_before:
-        cols.append(F.when(is_value, upto).alias(at_or_before))
+        cols.append(upto.alias(at_or_before))
     if partition_size:
         cols.append(F.sum("__n").over(Window.partitionBy(*keys)).alias(partition_size))
-    histogram = counted.select(*cols)
-    return _null_safe_join(df, histogram, [*keys, value])
+    histogram = counted.select(*cols).where(F.col(value).isNotNull())
+    return _look_up(df, histogram, keys, value)
 
 
 def mid_rank_percentile(

@@ -196,11 +196,12 @@ def pit_stop_efficiency(pit_stops: DataFrame, races: DataFrame, results: DataFra
     )
     ranked = competition_ranks(stops, ["race_id"], "stop_seconds", rank="rank_in_race")
     ranked = competition_ranks(
-        ranked, ["season", "constructor_id"], "stop_seconds", rank="rank_in_constructor_season"
+        ranked, ["season", "constructor_id"], "stop_seconds", rank="rank_in_constructor_season",
+        count_from=stops,
     )
     ranked = competition_ranks(
         ranked, ["circuit_id"], "stop_seconds", rank="rank_at_circuit_alltime",
-        at_or_before="__le", partition_size="__size",
+        at_or_before="__le", partition_size="__size", count_from=stops,
     )
     pct = ((F.col("rank_at_circuit_alltime") + F.col("__le")) / 2) / F.col("__size")
     return ranked.select(

@@ -159,3 +159,26 @@ def test_lap_baseline_uses_top_five_finishers(spark):
     assert out["f"].baseline_lap_time == secs(92)
     assert out["f"].lap_time_delta_ms == 3000
     assert out["c"].lap_time_ratio == 1.0
+
+
+def test_pit_stop_ranks_by_hand(spark):
+    """Invented stops: two races at one circuit, a tie and a stop without duration."""
+    races = spark.createDataFrame([("r1", "c"), ("r2", "c")], "race_id string, circuit_id string")
+    results = spark.createDataFrame(
+        [("r1", "a", "t"), ("r1", "b", "u"), ("r2", "a", "t")], "race_id string, driver_id string, constructor_id string"
+    )
+    stops = spark.createDataFrame(
+        [("r1", 1, "a", 1, 20), ("r1", 1, "a", 2, None), ("r1", 1, "b", 1, 30), ("r2", 2, "a", 1, 20)],
+        "race_id string, round int, driver_id string, stop_number int, s int",
+    ).selectExpr(
+        "*", "2020 as season", "date'2020-01-01' as race_date", "1 as lap", "null as clock_time",
+        "make_dt_interval(0, 0, 0, s) as stop_duration",
+    )
+    ranked = facts.pit_stop_efficiency(stops, races, results)
+    got = {(r.race_id, r.driver_id, r.stop_number): tuple(r)[-4:] for r in ranked.collect()}
+    assert got == {
+        ("r1", "a", 1): (1, 1, 1, 0.375), ("r1", "a", 2): (None,) * 4,
+        ("r1", "b", 1): (2, 1, 3, 0.75), ("r2", "a", 1): (1, 1, 1, 0.375),
+    }
+    # One set of two lookups for the rows and one for each rank's counts, and a join for each rank.
+    assert ranked._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 4 * 2 + 3
