@@ -127,9 +127,11 @@ class LakeTables:
 
     # -- intermediate -----------------------------------------------------
     def _build_race_facts(self):
+        # Only the highest lap counts, so repeated rows need not be removed by a shuffle first.
+        laps = silver.typed_laps(self.raw.table("lap_times"), self.silver("races"))
         return facts.race_facts(
             self.silver("races"), self.silver("results"), self.silver("qualifying"),
-            self.silver("pit_stops"), self.silver("lap_times"),
+            self.silver("pit_stops"), laps,
         )
 
     def _build_driver_race_performance(self):

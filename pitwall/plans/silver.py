@@ -262,7 +262,7 @@ def clean_pit_stops(raw: DataFrame, races: DataFrame) -> DataFrame:
     return out.select(*RACE_KEYS, *[c for c in typed.columns if c not in RACE_KEYS])
 
 
-def _typed_laps(raw: DataFrame, races: DataFrame) -> DataFrame:
+def typed_laps(raw: DataFrame, races: DataFrame) -> DataFrame:
     typed = raw.select(
         *_season_round(),
         F.col("driverId").alias("driver_id"),
@@ -276,7 +276,7 @@ def _typed_laps(raw: DataFrame, races: DataFrame) -> DataFrame:
 
 def clean_lap_times(raw: DataFrame, races: DataFrame) -> DataFrame:
     """Typed lap timing, one row per driver-lap; identical repeated raw rows count once."""
-    return _typed_laps(drop_copies(raw), races)
+    return typed_laps(drop_copies(raw), races)
 
 
 LAP_QUARANTINE_REASONS = ["bad_lap", "bad_time", "bad_position"]
@@ -303,5 +303,5 @@ def split_lap_quarantine(raw: DataFrame, races: DataFrame) -> tuple[DataFrame, D
     quarantined = checked.where(F.col("reason").isNotNull()).select(
         "season", "round", "lap", "driverId", "position", "time", "reason"
     )
-    clean = _typed_laps(checked.where(F.col("reason").isNull()).drop("reason"), races)
+    clean = typed_laps(checked.where(F.col("reason").isNull()).drop("reason"), races)
     return clean, quarantined
