@@ -73,7 +73,7 @@ def _lines(counts: np.ndarray) -> Callable:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rarest words of each set, of which matching sets share one. Sets of up to 4 words match equal ones only."""
+    """The rarest words of each set, of which matching sets share one. Sets of up to 3 words match equal ones only."""
     for batch in batches:
         sizes = batch["n_words"].to_numpy()
         first = sizes - -(-sizes * MATCH // 100) + 1
@@ -136,7 +136,7 @@ def without_similar_lines(docs: DataFrame) -> DataFrame:
     )
     sets = stored(sets, "line-sets")
 
-    prefixes = sets.where("n_words > 4").select("set_key", "n_words", "words").mapInArrow(
+    prefixes = sets.where("n_words >= 4").select("set_key", "n_words", "words").mapInArrow(
         _prefixes, "word bigint, set_key bigint, n_words int, place int"
     )
     a, b = prefixes.alias("a"), prefixes.alias("b")

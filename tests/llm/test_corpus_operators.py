@@ -153,6 +153,12 @@ def test_similar_lines(spark):
     assert {i: row.text for i, row in found.items()} == {1: f"{line} k\nof the", 2: "", 3: "\nnew", 4: "the"}
 
 
+def test_four_words_match_within_five(spark):
+    texts = {1: "a b c d\nl m n o p", 2: "a b c d e\nl m n o\nl m n x"}
+    found = rows(without_similar_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert {i: row.text for i, row in found.items()} == {1: texts[1], 2: "l m n x"}
+
+
 def test_benchmark_passages(spark, docs, none, texts):
     items = spark.createDataFrame(
         [(7, " ".join(words(1, 200)[30:45])), (8, "ONE!"), (9, None), (None, "z")], "item_id long, text string"
