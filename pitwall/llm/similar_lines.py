@@ -49,7 +49,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _lines(counts: np.ndarray) -> Callable:
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("line", pa.int32()), ("set_key", pa.int64()), ("n_words", pa.int32()), ("words", pa.binary())]
+        [("doc_id", pa.int64()), ("text_key", pa.int64()), ("line", pa.int32()), ("set_key", pa.int64()), ("n_words", pa.int32()),
+         ("words", pa.binary())]
     )
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,13 +58,13 @@ def _lines(counts: np.ndarray) -> Callable:
             for at in range(0, batch.num_rows, 500):
                 rows = []
                 part = batch.slice(at, 500)
-                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"], strict=True):
+                for doc_id, text_key, text in zip(part["doc_id"].to_pylist(), part["text_key"].to_pylist(), part["text"], strict=True):
                     for number, line in enumerate(text.as_py().split("\n")):
                         words = line_words(line)
                         if len(words):
                             words = words[np.lexsort((words, counts[words % CLASSES]))].tobytes()
                             key = int.from_bytes(hashlib.blake2b(words, digest_size=8).digest(), "little", signed=True)
-                            rows.append((doc_id, number, key, len(words) // 8, words))
+                            rows.append((doc_id, text_key, number, key, len(words) // 8, words))
                 columns = zip(*rows, strict=True) if rows else [[] for _ in schema]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind.type) for column, kind in zip(columns, schema, strict=True)], schema=schema
@@ -120,19 +121,20 @@ def without_similar_lines(docs: DataFrame) -> DataFrame:
     Takes ``doc_id`` and ``text`` of ``docs``; other columns are ignored. Returns ``doc_id``,
     ``n_lines``, ``n_removed`` and the remaining ``text``. Earlier means a smaller doc_id, or a
     line further up; matches count whether or not the earlier line is removed itself. Blank lines
-    stay. Null counts as empty; documents without doc_id come before all others, and equal rows
-    keep and lose the same lines.
+    stay. Null counts as empty; documents without doc_id come before all others, different texts with
+    equal doc_ids are ordered by a hash, and equal rows keep and lose the same lines.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63) + 1)).alias("doc_id"), text)
+    docs = docs.withColumn("text_key", F.xxhash64("text"))
     totals = docs.select("text").mapInArrow(_count, "class bigint, times bigint").groupBy("class").agg(F.sum("times"))
     counts = np.zeros(CLASSES, np.int64)
     for row in totals.toLocalIterator():  # at most CLASSES rows
         counts[row[0]] = row[1]
-    schema = "doc_id bigint, line int, set_key bigint, n_words int, words binary"
+    schema = "doc_id bigint, text_key bigint, line int, set_key bigint, n_words int, words binary"
     lines = stored(docs.mapInArrow(_lines(counts), schema), "lines")
     sets = lines.groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.first("n_words").alias("n_words"), F.first("words").alias("words")
+        F.min(F.struct("doc_id", "text_key", "line")).alias("first"), F.first("n_words").alias("n_words"), F.first("words").alias("words")
     )
     sets = stored(sets, "line-sets")
 
@@ -158,9 +160,9 @@ def without_similar_lines(docs: DataFrame) -> DataFrame:
     matched = pairs.where(_match("a_words", "b_words")).select(later.alias("set_key")).distinct()
 
     firsts = sets.select("set_key", "first").join(matched.withColumn("matched", F.lit(True)), "set_key", "left")
-    gone = lines.select("doc_id", "line", "set_key").join(firsts, "set_key")
-    gone = gone.where(F.col("matched") | (F.struct("doc_id", "line") > F.col("first")))
-    removed = gone.groupBy("doc_id").agg(F.collect_list("line").alias("removed"))
-    result = docs.join(removed, "doc_id", "left").select("doc_id", "text", "removed")
+    gone = lines.select("doc_id", "text_key", "line", "set_key").join(firsts, "set_key")
+    gone = gone.where(F.col("matched") | (F.struct("doc_id", "text_key", "line") > F.col("first")))
+    removed = gone.groupBy("doc_id", "text_key").agg(F.collect_list("line").alias("removed"))
+    result = docs.join(removed, ["doc_id", "text_key"], "left").select("doc_id", "text", "removed")
     result = result.mapInArrow(_without, "doc_id bigint, n_lines bigint, n_removed bigint, text string")
     return result.withColumn("doc_id", F.nullif("doc_id", F.lit(-(1 << 63) + 1)))

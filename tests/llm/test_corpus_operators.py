@@ -159,6 +159,13 @@ def test_four_words_match_within_five(spark):
     assert {i: row.text for i, row in found.items()} == {1: texts[1], 2: "l m n x"}
 
 
+def test_similar_lines_of_texts_that_share_a_doc_id(spark):
+    for doc_id in (None, 5):
+        made = [(doc_id, "one\ntwo\ntwo"), (doc_id, "six\nten\nelf")]
+        found = without_similar_lines(spark.createDataFrame(made, "doc_id long, text string")).collect()
+        assert {(row.doc_id, row.text) for row in found} == {(doc_id, "one\ntwo"), (doc_id, "six\nten\nelf")}
+
+
 def test_benchmark_passages(spark, docs, none, texts):
     items = spark.createDataFrame(
         [(7, " ".join(words(1, 200)[30:45])), (8, "ONE!"), (9, None), (None, "z")], "item_id long, text string"
