@@ -1,7 +1,8 @@
 """Learn which sentences are toxic from labels of whole documents.
 
 A document is a bag of sentences and is toxic if at least one of them is. Each sentence gets a
-probability from its words; the document's is their noisy-or, 1 - product(1 - p). Training
+probability from its words, zero if none of them is telling, so that length alone makes no text
+toxic; the document's is their noisy-or, 1 - product(1 - p). Training
 adjusts the word weights so that this agrees with the document labels, so one telling sentence
 explains a long document. The sentence probabilities then show where the trouble is.
 
@@ -29,7 +30,7 @@ LEAST_DOCUMENTS = 3
 #: It must occur in more toxic documents than expected, by so many standard deviations.
 LEAST_DEVIATION = 2.0
 EPOCHS, PENALTY = 200, 0.3
-#: Before training, a sentence's log-odds of being toxic.
+#: The log-odds of being toxic that a sentence with telling words starts from.
 PRIOR = -11.0
 SENTENCES = re.compile(r"[^.!?\n]+")
 WORDS = re.compile(r"\w+")
@@ -89,17 +90,18 @@ class ToxicityModel:
         return odds
 
     def sentences(self, text: str | None) -> list[tuple[str, float]]:
-        """Each sentence with its probability."""
+        """Each sentence with its probability, which is 0 if no word in it has a weight."""
         if len(self.words) > REMEMBERED:
             self.words.clear()
         parts = SENTENCES.findall(text or "")
         odds = np.array([self.sentence_odds(part.lower()) for part in parts])
-        return list(zip(parts, (1 / (1 + np.exp(-np.clip(odds, -30, 30)))).tolist(), strict=True))
+        chances = np.where(odds > self.prior, 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 0.0)
+        return list(zip(parts, chances.tolist(), strict=True))
 
     def score(self, text: str | None) -> float:
         """The noisy-or of the sentences; 0 for a text without any."""
         found = [chance for _, chance in self.sentences(text)]
-        return float(-np.expm1(np.log1p(-np.minimum(found, 1 - 1e-12)).sum())) if found else 0.0
+        return float(0 - np.expm1(np.log1p(-np.minimum(found, 1 - 1e-12)).sum())) if found else 0.0
 
 
 def fit(toxic: np.ndarray, bags: list[np.ndarray], sizes: list[np.ndarray]) -> ToxicityModel:
@@ -124,15 +126,13 @@ def fit(toxic: np.ndarray, bags: list[np.ndarray], sizes: list[np.ndarray]) -> T
         used = telling[flat]
         flat, sentence = flat[used], sentence[used]
         names, feature = np.unique(flat, return_inverse=True)
-        told, row = np.unique(sentence, return_inverse=True)  # the other sentences stay at the prior
+        told, row = np.unique(sentence, return_inverse=True)  # the other sentences add nothing
         of = doc[told]
-        silent = np.bincount(doc, minlength=len(sizes)) - np.bincount(of, minlength=len(sizes))
-        silent = silent * np.log1p(-1 / (1 + np.exp(-PRIOR)))
         weight, scale = weights[names], seen[names] ** 0.8
         for _ in range(epochs):
             odds = PRIOR + np.bincount(row, weight[feature], len(told))
             chance = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-            quiet = silent + np.bincount(of, np.log1p(-np.minimum(chance, 1 - 1e-12)), len(sizes))
+            quiet = np.bincount(of, np.log1p(-np.minimum(chance, 1 - 1e-12)), len(sizes))
             none = np.exp(quiet)[of]
             slope = np.where(toxic[of] == 1, -chance * none / np.maximum(1 - none, 1e-12), chance)
             gradient = np.bincount(feature, slope[row], len(names)) + penalty
@@ -154,7 +154,7 @@ def train(
 
     Takes ``doc_id`` and ``text`` of ``docs``, ``doc_id`` and ``toxic`` of ``labels``. Of each class
     at most so many documents are used, chosen by a hash of the doc_id. Rows without label count
-    as unlabelled. If a class is missing, every document scores close to 0.
+    as unlabelled. If a class is missing, every document scores 0.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where(
         F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))

@@ -202,6 +202,7 @@ def test_toxicity_finds_documents_and_sentences(spark):
     right = [(row.p >= 0.5) == bool(row.toxic) for row in scored.collect()]
     assert sum(right) >= 0.97 * len(right)
     assert all("vile" in found.sentence for row in scored.collect() if row.toxic for found in row.s)
+    assert model.score("so be it. " * 100_000) == 0  # length alone makes no text toxic
 
 
 def test_every_pair_across_components_is_compared(spark, monkeypatch):
