@@ -94,6 +94,21 @@ def test_chat_views(spark):
     assert chat_views(frame.limit(0)).count() == 0
 
 
+def test_every_speaker_has_the_whole_of_a_long_dialogue(spark):
+    # a made-up dialogue, numbered by time, in which ann is silent after the first part
+    said = [("system", "Be kind"), ("ann", "a"), ("bob", "b"), ("bob", "c"), ("bob", "d")]
+    for conv_id in (1, None):
+        turns = [(conv_id, 1000 * n + 505, *turn) for n, turn in enumerate(said)]
+        frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+        views = {(row.part, row.assistant): row.text for row in chat_views(frame, part_turns=2).collect()}
+        assert set(views) == {(part, speaker) for part in range(3) for speaker in ("ann", "bob")}
+        system = "<|im_start|>system\nBe kind<|im_end|>\n"
+        assert views[0, "bob"] == f"{system}<|im_start|>user name=ann\na<|im_end|>\n"
+        assert views[1, "ann"] == f"{system}<|im_start|>user name=bob\nb<|im_end|>\n<|im_start|>user name=bob\nc<|im_end|>\n"
+        assert views[2, "bob"] == f"{system}<|im_start|>assistant\nd<|im_end|>\n"
+        assert {row.part for row in chat_views(frame).collect()} == {0}
+
+
 def test_near_duplicates(docs, none):
     found = rows(near_duplicates(docs))
     assert {i: row.component_id for i, row in found.items()} == {i: 1 if i < 5 else i for i in range(1, 13)}
