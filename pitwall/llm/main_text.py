@@ -42,13 +42,15 @@ INLINE = frozenset(
 #: Elements that hold a line or a paragraph. Their end tags are often missing.
 LINES = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption hr pre blockquote address summary".split())
 NO_CONTENT = frozenset("area base col embed input link meta param source track".split())
-#: Elements, and words in their class, id or role, that are no part of an article.
+#: Elements, and words in the class, id or role of others, that are no part of an article.
 APART = frozenset("head nav menu header footer aside form button select dialog".split())
 APART_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer footer form header login masthead menu nav navbar navigation newsletter notice notices popup promo "
     "related respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Elements that hold an article or a whole page, whatever their class says.
+WHOLE = frozenset("html body main article".split())
 #: A template element occurs in at least this share of a host's pages.
 FREQUENT = 0.5
 #: The search goes down into an element with at least this share of the text around it.
@@ -77,28 +79,35 @@ class Page:
 
 
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name in paths, and whether it is no part of an article."""
+    """An element's name in paths, and whether its class, id or role says that it is no part of an article."""
     if not attributes or "=" not in attributes:
-        return tag, tag in APART
+        return tag, False
     named = [" ".join(found).strip().lower() for found in CLASSES.findall(attributes)]
     words = {word for name in named for word in re.split(r"[\s_-]+", name)}
-    return f"{tag}.{named[0].split()[0]}" if named and named[0] else tag, tag in APART or bool(words & APART_WORDS)
+    label = f"{tag}.{named[0].split()[0]}" if named and named[0] else tag
+    return label, tag not in WHOLE and bool(words & APART_WORDS)
 
 
 def parse(html: str | None) -> Page:
-    """Read a page, however broken its markup. Elements that are no part of an article are left out."""
+    """Read a page, however broken its markup. Elements that are no part of an article are left out.
+
+    An element that holds most of the page's text is never left out for its class, id or role:
+    these often tell what a wrapper has besides the article.
+    """
     html, page, at = html or "", Page(), 0
-    open_elements: list[tuple[str, str, bool]] = []  # tag, path, apart
-    path, apart = "", False
-    page.times[path] = 1
+    elements: list[tuple[int, str, bool]] = [(0, "", False)]  # parent, path, named as apart
+    open_elements: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, apart by its tag
+    number, apart = 0, False
+    page.times[""] = 1
     line: list[str] = []
+    lines: list[tuple[int, str]] = []
 
     def end_line() -> None:
         if line:
             text = " ".join(unescape("".join(line)).split())
             line.clear()
             if text and not apart:
-                page.lines.append((path, text))
+                lines.append((number, text))
 
     for found in TAGS.finditer(html):
         if not apart and found.start() > at:
@@ -113,17 +122,29 @@ def parse(html: str | None) -> Page:
         if tag in LINES or tag in NO_CONTENT:
             continue
         if not found[2]:
-            label, here = _label(tag, found[4])
-            path, apart = f"{path}/{label}", apart or here
-            open_elements.append((tag, path, apart))
+            label, named = _label(tag, found[4])
+            path = f"{elements[number][1]}/{label}"
+            elements.append((number, path, named))
+            number, apart = len(elements) - 1, apart or tag in APART
+            open_elements.append((tag, number, apart))
             page.times[path] += 1
         elif any(tag == element[0] for element in open_elements):
             while open_elements.pop()[0] != tag:
                 pass
-            _, path, apart = open_elements[-1] if open_elements else ("", "", False)
+            _, number, apart = open_elements[-1]
     if not apart:
         line.append(html[at:])
     end_line()
+
+    chars = [0] * len(elements)
+    for number, text in lines:
+        chars[number] += len(text)
+    for number in range(len(elements) - 1, 0, -1):
+        chars[elements[number][0]] += chars[number]
+    left_out = [False]
+    for number, (parent, _, named) in enumerate(elements[1:], 1):
+        left_out.append(left_out[parent] or (named and 2 * chars[number] <= chars[0]))
+    page.lines = [(elements[number][1], text) for number, text in lines if not left_out[number]]
     return page
 
 

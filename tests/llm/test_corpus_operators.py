@@ -127,6 +127,14 @@ def test_main_text(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_main_text_within_wrappers_named_after_what_else_they_hold(spark):
+    text = "<p>Text {0} of the article<div class=comments>me too</div>"
+    wrappers = ["<body class='has-sidebar'>", "<main class='with-header'>", "<article class='post has-comments'>", "<div id='no-menu'>"]
+    pages = [(n, f"http://{n}.example/", wrapper + text.format(n)) for n, wrapper in enumerate(wrappers)]
+    found = rows(main_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
+    assert [found[n].text for n in range(4)] == [f"Text {n} of the article" for n in range(4)]
+
+
 def test_packing_is_complete_and_unpadded(docs, none, texts):
     pieces = sorted(pack_documents(docs, sequence_tokens=256, open_sequences=3).collect(), key=lambda p: (p.doc_id, p.start))
     encode = encoder(default_tokenizer()).encode
