@@ -127,12 +127,25 @@ def test_main_text(spark):
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_main_text_keeps_all_slots_and_drops_the_template(spark):
+    page = ("<body><article><h1>Head {0}</h1><div class=lead>Lead {0}</div><p>Thanks for reading</p>"
+            "<div class=body>{1}</div><div class=box>Read more</div></article>")
+    pages = [(n, "http://a.example/", page.format(n, f"long text {n} " * 50)) for n in range(5)]
+    found = rows(main_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
+    assert found[2].text.split("\n") == ["Head 2", "Lead 2", ("long text 2 " * 50).strip()]
+    assert found[2].slot == "/body/article"
+    copies = spark.createDataFrame([(n, *pages[0][1:]) for n in range(5)], "page_id long, url string, html string")
+    assert all("Head 0" in row.text for row in main_text(copies).collect())
+
+
 def test_main_text_within_wrappers_named_after_what_else_they_hold(spark):
     text = "<p>Text {0} of the article<div class=comments>me too</div>"
     wrappers = ["<body class='has-sidebar'>", "<main class='with-header'>", "<article class='post has-comments'>", "<div id='no-menu'>"]
     pages = [(n, f"http://{n}.example/", wrapper + text.format(n)) for n, wrapper in enumerate(wrappers)]
     found = rows(main_text(spark.createDataFrame(pages, "page_id long, url string, html string")), "page_id")
     assert [found[n].text for n in range(4)] == [f"Text {n} of the article" for n in range(4)]
+    short = [(1, "http://a.example/", "<body><div class=ad>Buy this and more of that</div><article>Short</article>")]
+    assert main_text(spark.createDataFrame(short, "page_id long, url string, html string")).first().text == "Short"
 
 
 def test_packing_is_complete_and_unpadded(docs, none, texts):
