@@ -8,13 +8,16 @@ too much for whole corpora, only places that can repeat are sorted:
    passages have equal anchors, so a passage with an anchor that stands nowhere else is unique.
 2. What is left is cut into pieces around the least anchor of each passage. Equal pieces are
    counted, and pieces with the same anchor meet in one task, which sorts their suffixes. Passages
-   with a very common anchor are dealt out by their distance to it, too.
+   with a common anchor are dealt out by their distance to it, too. Those with a very common one
+   are counted one by one by their digests, so that no task has to hold all surroundings of a
+   passage that stands in millions of documents.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,8 @@ WINDOW = 400
 GRAM, NEAR = 32, 128
 #: An anchor with more occurrences is dealt out by distance, in steps that shrink as it gets more common.
 COMMON = 1000
+#: Passages around an anchor with more occurrences are counted one by one. This bounds the pieces that are sorted together.
+VERY_COMMON = 8000
 #: Bytes of pieces that are sorted at once; small enough for a processor's cache.
 BLOCK_BYTES = 250_000
 
@@ -98,37 +103,48 @@ def candidate_starts(first: np.ndarray, last: np.ndarray) -> list[tuple[int, int
     return [(int(a), int(b) - inner) for a, b in zip(begins, ends, strict=True) if b - a >= inner]
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut passages that can repeat into pieces, named by what they hold."""
+_PIECES = pa.schema(
+    [("id", pa.int64()), ("start", pa.int32()), ("group", pa.int64()), ("piece", pa.binary()), ("data", pa.binary())]
+)
+
+
+def _pieces(very_common: int) -> Callable:
+    """Cut passages that can repeat into pieces, named by what they hold. Single passages have no data."""
     wide = WINDOW - GRAM + 1
-    for batch in batches:
-        for at in range(0, batch.num_rows, 200):
-            rows: dict[str, list] = {name: [] for name in ("id", "start", "group", "piece", "data")}
-            for row in batch.slice(at, 200).to_pylist():
-                data, anchors = row["text"].encode(), row["anchors"]
-                first, last = (np.array([anchor[name] for anchor in anchors]) for name in ("first", "last"))
-                times = {anchor["place"]: anchor["times"] for anchor in anchors}
-                for begin, end in candidate_starts(first, last):
-                    hashes = gram_hashes(data[begin : end + WINDOW])
-                    places = least_places(hashes, wide)
-                    for a, b in zip(*runs(places), strict=True):
-                        place = int(places[a])
-                        step = max(8, 512 * COMMON // max(COMMON, times.get(begin + place, 0)))
-                        for distance in range((place - int(b)) // step, (place - int(a)) // step + 1):
-                            low = max(int(a), place - distance * step - step + 1)
-                            high = min(int(b), place - distance * step)
-                            piece = data[begin + low : begin + high + WINDOW]
-                            rows["id"].append(row["id"])
-                            rows["start"].append(begin + low)
-                            rows["group"].append(hash((int(hashes[place]), distance)))
-                            rows["piece"].append(hashlib.blake2b(piece, digest_size=16).digest())
-                            rows["data"].append(piece)
-            yield pa.RecordBatch.from_pydict(
-                rows,
-                schema=pa.schema(
-                    [("id", pa.int64()), ("start", pa.int32()), ("group", pa.int64()), ("piece", pa.binary()), ("data", pa.binary())]
-                ),
-            )
+
+    def cut(row: dict) -> Iterator[tuple]:
+        data, anchors = row["text"].encode(), row["anchors"]
+        first, last = (np.array([anchor[name] for anchor in anchors]) for name in ("first", "last"))
+        times = {anchor["place"]: anchor["times"] for anchor in anchors}
+        for begin, end in candidate_starts(first, last):
+            hashes = gram_hashes(data[begin : end + WINDOW])
+            places = least_places(hashes, wide)
+            for a, b in zip(*runs(places), strict=True):
+                place = int(places[a])
+                common = times.get(begin + place, 0)
+                if common > very_common:
+                    for start in range(begin + int(a), begin + int(b) + 1):
+                        yield row["id"], start, 0, hashlib.blake2b(data[start : start + WINDOW], digest_size=16).digest(), None
+                    continue
+                step = max(8, 512 * COMMON // max(COMMON, common))
+                for distance in range((place - int(b)) // step, (place - int(a)) // step + 1):
+                    low = max(int(a), place - distance * step - step + 1)
+                    high = min(int(b), place - distance * step)
+                    piece = data[begin + low : begin + high + WINDOW]
+                    name = hashlib.blake2b(piece, digest_size=16).digest()
+                    yield row["id"], begin + low, hash((int(hashes[place]), distance)), name, piece
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                found = (piece for row in batch.slice(at, 200).to_pylist() for piece in cut(row))
+                while rows := list(islice(found, 20_000)):
+                    columns = zip(*rows, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column, kind.type) for column, kind in zip(columns, _PIECES, strict=True)], schema=_PIECES
+                    )
+
+    return pieces
 
 
 def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +206,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_bytes", "n_removed", "spans", "kept"])
 
 
-def without_repeated_text(docs: DataFrame) -> DataFrame:
+def without_repeated_text(docs: DataFrame, very_common: int = VERY_COMMON) -> DataFrame:
     """Every document without the bytes of passages that stand anywhere else, the same document included.
 
     Takes ``doc_id`` and ``text`` of ``docs``; other columns are ignored. Returns ``doc_id``,
@@ -208,14 +224,17 @@ def without_repeated_text(docs: DataFrame) -> DataFrame:
     by_doc = anchors.join(repeated, "anchor").groupBy("id")
     by_doc = by_doc.agg(F.collect_list(F.struct("place", "first", "last", "times")).alias("anchors"))
     pieces = docs.join(by_doc, "id").select("id", "text", "anchors")
-    pieces = stored(pieces.mapInArrow(_pieces, "id bigint, start int, group bigint, piece binary, data binary"), "pieces")
-    distinct = pieces.groupBy("group", "piece").agg(F.count(F.lit(1)).alias("times"), F.first("data").alias("data"))
+    pieces = stored(pieces.mapInArrow(_pieces(very_common), "id bigint, start int, group bigint, piece binary, data binary"), "pieces")
+    distinct = pieces.where("data is not null").groupBy("group", "piece").agg(F.count(F.lit(1)).alias("times"), F.first("data").alias("data"))
     spans = (
         distinct.repartition("group")
         .sortWithinPartitions("group", "piece")
         .mapInArrow(_sort, f"piece binary, spans {SPANS}")
         .where("spans is not null")
     )
+    single = pieces.where("data is null").groupBy("piece").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    whole = F.array(F.struct(F.lit(0).alias("first"), F.lit(WINDOW).alias("last"))).cast(SPANS)
+    spans = spans.unionByName(single.select("piece", whole.alias("spans")))
     moved = F.transform("spans", lambda span: F.struct((span["first"] + F.col("start")).alias("first"), (span["last"] + F.col("start")).alias("last")))
     found = pieces.select("id", "start", "piece").join(spans, "piece").select("id", moved.alias("spans"))
     found = found.groupBy("id").agg(F.flatten(F.collect_list("spans")).alias("spans"))

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from pitwall.llm.exact_duplicates import exact_duplicates
 from pitwall.llm.main_text import main_text
 from pitwall.llm.near_duplicates import BANDS, ROWS, alike_across_components, near_duplicates
 from pitwall.llm.packing import pack_documents
-from pitwall.llm.repeated_text import without_repeated_text
+from pitwall.llm.repeated_text import VERY_COMMON, _pieces, without_repeated_text
 from pitwall.llm.similar_lines import without_similar_lines
 from pitwall.llm.suffixes import repeated_windows
 from pitwall.llm.token_files import read_token_files, write_token_files
@@ -68,8 +69,9 @@ def test_suffix_order_finds_repeated_windows():
         assert repeated_windows(pieces, counts, 32).tolist() == expected
 
 
-def test_repeated_text(docs, none, texts):
-    found = rows(without_repeated_text(docs))
+@pytest.mark.parametrize("very_common", [VERY_COMMON, 1])
+def test_repeated_text(docs, none, texts, very_common):
+    found = rows(without_repeated_text(docs, very_common))
     data = {i: (text or "").encode() for i, text in texts.items()}
     seen = Counter(text[at : at + 400] for text in data.values() for at in range(len(text) - 399))
     for i, text in data.items():
@@ -79,6 +81,16 @@ def test_repeated_text(docs, none, texts):
     assert without_repeated_text(none).count() == 0
 
 
+def test_surroundings_of_a_very_common_passage_are_not_sorted_together():
+    shared = " ".join(words(1, 150))
+    made = [" ".join([*words(n, 90), shared, *words(-n, 90)]) for n in range(10, 40)]
+    anchors = [{"place": n, "first": n, "last": n, "times": VERY_COMMON + 1} for n in range(len(made[0].encode()) - 200)]
+    batch = pa.RecordBatch.from_pylist([{"id": n, "text": text, "anchors": anchors} for n, text in enumerate(made)])
+    found = [piece for part in _pieces(VERY_COMMON)([batch]) for piece in part.to_pylist()]
+    sorted_together = Counter(piece["group"] for piece in found if piece["data"] is not None)
+    assert found and max(sorted_together.values(), default=0) <= 1
+
+
 def test_chat_views(spark):
     # a made-up dialogue
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", "<|im_end|>"), (1, 2, "bob", "<|im_end|>"),
