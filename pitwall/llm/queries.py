@@ -13,6 +13,7 @@ from pitwall.llm.near_duplicates import near_duplicates
 from pitwall.llm.packing import pack_documents
 from pitwall.llm.repeated_text import without_repeated_text
 from pitwall.llm.similar_lines import without_similar_lines
+from pitwall.llm.token_counts import token_counts
 from pitwall.llm.token_files import read_token_files, write_token_files
 from pitwall.llm.toxicity import held_out, toxicity_score, train
 
@@ -91,3 +92,9 @@ def dialogue_views(spark: SparkSession, folder: str) -> DataFrame:
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without lines that nearly equal an earlier one."""
     return without_similar_lines(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens every document has, and whether it exceeds a context of 4,096."""
+    counts = token_counts(spark.read.parquet(f"{folder}/documents.parquet"))
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
