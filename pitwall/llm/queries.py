@@ -16,6 +16,7 @@ from pitwall.llm.similar_lines import without_similar_lines
 from pitwall.llm.token_counts import token_counts
 from pitwall.llm.token_files import read_token_files, write_token_files
 from pitwall.llm.toxicity import held_out, toxicity_score, train
+from pitwall.llm.whitening import fit_whitening, identity_error, usable, whitened
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +99,31 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens every document has, and whether it exceeds a context of 4,096."""
     counts = token_counts(spark.read.parquet(f"{folder}/documents.parquet"))
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 8 main directions of all embeddings, scaled to variance 1.
+
+    Entries are rounded to whole 1,024ths first, so that sums over any number of rows are exact.
+    ``deviation`` is null beyond 64 bits.
+    """
+    given = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    rounded = F.transform("vector", lambda entry: F.floor(1024 * entry) + 100000)
+    exact = given.where(usable(F.col("vector"))).select("vec_id", rounded.alias("exact"), rounded.cast("array<double>").alias("vector"))
+    model = fit_whitening(exact, components=8)
+    error = identity_error(exact, model)
+
+    sums = F.lit([int(total) for total in model.sums]).cast("array<bigint>")
+    apart = F.zip_with("row.exact", sums, lambda entry, total: entry * F.lit(model.n) - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, part: F.try_add(total, F.try_multiply(part, part)))
+    explained = F.lit([float(variance / model.total) for variance in model.variances]).cast("array<double>")
+    rows = whitened(exact, model).select("row.vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).cast("int").alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
