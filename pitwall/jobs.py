@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import catalog, insights, quality, reports, silver
+from pitwall.plans import careers, catalog, insights, quality, race_craft, reports, silver
 from pitwall.plans.lake_tables import LakeTables
 from pitwall.sources.csv_export import export_csv
 from pitwall.sources.lake import Lake
@@ -248,6 +248,40 @@ def race_winners_by_circuit(spark, raw_dir):
     return insights.race_winners_by_circuit(t.silver("results"), t.silver("races"))
 
 
+def race_gap_trace(spark, raw_dir):
+    return race_craft.gap_trace(_tables(spark, raw_dir).silver("lap_times"))
+
+
+def pit_stop_strategy(spark, raw_dir):
+    t = _tables(spark, raw_dir)
+    return race_craft.stints(t.silver("lap_times"), t.silver("pit_stops"))
+
+
+def safety_car_laps(spark, raw_dir):
+    return race_craft.neutralised_laps(_tables(spark, raw_dir).intermediate("lap_pace_normalized"))
+
+
+def driver_career_records(spark, raw_dir):
+    t = _tables(spark, raw_dir)
+    return careers.driver_careers(t.silver("results"), t.silver("sprint_results"), t.silver("drivers"))
+
+
+def standings_reconciliation(spark, raw_dir):
+    t = _tables(spark, raw_dir)
+    return careers.reconciled_standings(
+        t.silver("driver_standings"), t.silver("constructor_standings"), t.silver("results"), t.silver("sprint_results")
+    )
+
+
+def teammate_h2h_qualifying(spark, raw_dir):
+    return careers.qualifying_h2h(_tables(spark, raw_dir).silver("qualifying"))
+
+
+def name_history(spark, raw_dir):
+    raw = RawTables(spark, raw_dir)
+    return careers.name_history(raw.table("circuits"), raw.table("constructors"), raw.table("drivers"))
+
+
 # -- data quality -------------------------------------------------------------------
 def check_unique_key(spark, raw_dir):
     return quality.unique_keys(_tables(spark, raw_dir))

@@ -655,6 +655,88 @@ UNION ALL SELECT 'results_races', race_id, 'left_only'
 FROM (SELECT DISTINCT race_id FROM results_t EXCEPT SELECT race_id FROM races_t)""",
 }
 
+_MORE |= {
+    "race_gap_trace": f"""
+SELECT race_id, driver_id, lap, elapsed_ms, elapsed_ms - leader_ms AS gap_to_leader_ms,
+  elapsed_ms - ahead_ms AS gap_ahead_ms
+FROM (
+  SELECT *, min(elapsed_ms) OVER (PARTITION BY race_id, lap) AS leader_ms,
+    max(elapsed_ms) OVER (PARTITION BY race_id, lap ORDER BY elapsed_ms NULLS FIRST
+      RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead_ms
+  FROM (
+    SELECT l.race_id, l.driver_id, l.lap, CAST(CASE WHEN l.lap >= 1 AND (
+        SELECT count(*) FROM laps_t b WHERE b.race_id = l.race_id AND b.driver_id = l.driver_id
+          AND b.lap BETWEEN 1 AND l.lap AND b.lap_time IS NOT NULL) = l.lap
+      THEN (SELECT sum({_ms('b.lap_time')}) FROM laps_t b WHERE b.race_id = l.race_id
+        AND b.driver_id = l.driver_id AND b.lap BETWEEN 1 AND l.lap) END AS BIGINT) AS elapsed_ms
+    FROM laps_t l))""",
+    "pit_stop_strategy": f"""
+SELECT race_id, driver_id, CAST(stint AS INTEGER) AS stint_number, min(lap) AS first_lap, max(lap) AS last_lap,
+  count(*) AS n_laps, quantile_cont(pace, 0.5) / 1000000 AS median_lap_seconds
+FROM (
+  SELECT l.race_id, l.driver_id, l.lap,
+    1 + (SELECT count(DISTINCT p.lap) FROM pit_t p WHERE p.race_id = l.race_id
+      AND p.driver_id = l.driver_id AND p.lap < l.lap) AS stint,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM pit_t p WHERE p.race_id = l.race_id
+      AND p.driver_id = l.driver_id AND p.lap = l.lap) THEN {_us('l.lap_time')} END AS pace
+  FROM laps_t l)
+GROUP BY race_id, driver_id, stint""",
+    "safety_car_laps": """
+SELECT race_id, lap, quantile_cont(lap_time_ratio, 0.5) AS median_lap_ratio, count(lap_time_ratio) AS n_drivers
+FROM lpn_t GROUP BY race_id, lap HAVING quantile_cont(lap_time_ratio, 0.5) > 1.1""",
+    "driver_career_records": """
+SELECT r.driver_id, d.full_name, r.n_races, r.n_wins, r.n_podiums,
+  CAST(r.points + coalesce(s.points, 0) AS DOUBLE) AS total_points, first_race_date, last_race_date, first_win_date,
+  date_diff('day', date_of_birth, first_race_date) / 365.25 AS age_at_first_race,
+  date_diff('day', date_of_birth, first_win_date) / 365.25 AS age_at_first_win
+FROM (SELECT driver_id, count(*) AS n_races, count(*) FILTER (WHERE finish_position = 1) AS n_wins,
+    count(*) FILTER (WHERE finish_position <= 3) AS n_podiums,
+    coalesce(sum(CAST(points AS DECIMAL(38,6))), 0) AS points,
+    min(race_date) AS first_race_date, max(race_date) AS last_race_date,
+    min(race_date) FILTER (WHERE finish_position = 1) AS first_win_date
+  FROM results_t WHERE driver_id IS NOT NULL GROUP BY driver_id) r
+LEFT JOIN (SELECT driver_id, sum(CAST(sprint_points AS DECIMAL(38,6))) AS points FROM sprint_t GROUP BY driver_id) s
+  USING (driver_id)
+LEFT JOIN drivers_t d USING (driver_id)""",
+    "standings_reconciliation": " UNION ALL ".join(
+        f"""
+SELECT season, '{kind}' AS kind, {kind}_id AS entity_id, p.final_points AS published_points, r.points AS raced_points,
+  round(p.final_points - r.points, 6) AS points_difference, CAST(p.season_wins AS BIGINT) AS published_wins,
+  r.wins AS raced_wins, p.season_wins - r.wins AS wins_difference
+FROM (SELECT DISTINCT season, {kind}_id, final_points, season_wins FROM {kind}_standings_t WHERE {kind}_id IS NOT NULL) p
+FULL JOIN (SELECT season, {kind}_id, CAST(coalesce(sum(CAST(points AS DECIMAL(38,6))), 0) AS DOUBLE) AS points,
+    count(*) FILTER (WHERE won) AS wins
+  FROM (SELECT season, {kind}_id, points,
+          finish_position = 1 AND regexp_full_match(finish_position_text, '\\d+') AS won FROM results_t
+        UNION ALL SELECT season, {kind}_id, sprint_points, false FROM sprint_t)
+  WHERE {kind}_id IS NOT NULL GROUP BY season, {kind}_id) r USING (season, {kind}_id)"""
+        for kind in ("driver", "constructor")
+    ),
+    "teammate_h2h_qualifying": f"""
+SELECT a.season, a.constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b,
+  count(*) FILTER (WHERE a.best_quali_time < b.best_quali_time) AS a_wins,
+  count(*) FILTER (WHERE a.best_quali_time >= b.best_quali_time) AS b_wins,
+  count({_us('a.best_quali_time')} - {_us('b.best_quali_time')}) AS races_compared,
+  avg({_us('a.best_quali_time')} - {_us('b.best_quali_time')}) / 1000000 AS a_avg_gap_s,
+  CASE WHEN count(a.best_quali_time - b.best_quali_time) > 0
+    THEN count(*) FILTER (WHERE a.best_quali_time < b.best_quali_time)
+      / count(a.best_quali_time - b.best_quali_time) END AS a_win_rate
+FROM qualifying_t a JOIN qualifying_t b ON a.race_id = b.race_id AND a.constructor_id = b.constructor_id
+  AND a.driver_id < b.driver_id
+GROUP BY a.season, a.constructor_id, a.driver_id, b.driver_id""",
+    "name_history": """
+SELECT attribute, entity_id, from_season,
+  lead(from_season) OVER (PARTITION BY attribute, entity_id ORDER BY from_season, value) - 1 AS to_season, value
+FROM (
+  SELECT *, lag(value) OVER (PARTITION BY attribute, entity_id ORDER BY from_season, value) AS before
+  FROM (
+    SELECT DISTINCT 'circuit_name' AS attribute, circuitId AS entity_id, TRY_CAST(season AS INTEGER) AS from_season,
+      trim(circuitName) AS value FROM circuits
+    UNION SELECT 'constructor_name', constructorId, TRY_CAST(season AS INTEGER), trim(name) FROM constructors
+    UNION SELECT 'driver_code', driverId, TRY_CAST(season AS INTEGER), trim(code) FROM drivers)
+  WHERE value <> '' AND entity_id IS NOT NULL AND from_season IS NOT NULL)
+WHERE before IS DISTINCT FROM value""",
+}
 REFERENCE_SQL.update({name: _with(sql) for name, sql in _MORE.items()})
 
 # Season totals per driver from the raw race and sprint rows, each entry once.
