@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import careers, catalog, insights, quality, race_craft, reports, silver
+from pitwall.plans import careers, catalog, forecast, insights, quality, race_craft, ratings, reports, silver
 from pitwall.plans.lake_tables import LakeTables
 from pitwall.sources.csv_export import export_csv
 from pitwall.sources.lake import Lake
 from pitwall.sources.raw import RawTables
+from pitwall.sources.scratch import Scratch
 
 
 def _tables(spark: SparkSession, raw_dir: str) -> LakeTables:
@@ -222,7 +223,7 @@ def lake_catalog_views(spark, raw_dir):
     t.silver("races")
     t.silver("results")
     views = catalog.register_catalog_views(lake)
-    return catalog.view_row_counts(spark, views)
+    return catalog.view_row_counts(lake, views)
 
 
 def sql_views_per_layer(spark, raw_dir):
@@ -231,7 +232,7 @@ def sql_views_per_layer(spark, raw_dir):
     t.silver("races")
     t.silver("results")
     catalog.register_catalog_views(lake)
-    return catalog.views_per_layer(spark)
+    return catalog.views_per_layer(lake)
 
 
 # -- analyses ---------------------------------------------------------------------
@@ -277,6 +278,18 @@ def teammate_h2h_qualifying(spark, raw_dir):
     return careers.qualifying_h2h(_tables(spark, raw_dir).silver("qualifying"))
 
 
+def driver_pace_rating(spark, raw_dir):
+    """Rate the drivers and store the ratings among the marts."""
+    with Scratch(spark) as scratch:
+        rated = ratings.pace_ratings(_tables(spark, raw_dir).silver("qualifying"), scratch)
+        return _lake(spark, raw_dir).write(rated, "marts", "driver_pace_rating")
+
+
+def finish_forecast(spark, raw_dir):
+    t = _tables(spark, raw_dir)
+    return forecast.finish_forecast(t.silver("results"), t.silver("qualifying"))
+
+
 def name_history(spark, raw_dir):
     raw = RawTables(spark, raw_dir)
     return careers.name_history(raw.table("circuits"), raw.table("constructors"), raw.table("drivers"))

@@ -275,8 +275,13 @@ def typed_laps(raw: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def clean_lap_times(raw: DataFrame, races: DataFrame) -> DataFrame:
-    """Typed lap timing, one row per driver-lap; identical repeated raw rows count once."""
-    return typed_laps(drop_copies(raw), races)
+    """Typed lap timing, one row per driver-lap; identical repeated raw rows count once.
+
+    The laps are dealt out by driver, which finds copies without a further shuffle and serves all
+    later steps that group or order laps by race and driver. No driver has more laps than the
+    calendar has, while one race can hold a tenth of them.
+    """
+    return typed_laps(drop_copies(raw.repartition("driverId")), races)
 
 
 LAP_QUARANTINE_REASONS = ["bad_lap", "bad_time", "bad_position"]

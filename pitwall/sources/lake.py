@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -60,6 +61,14 @@ class Lake:
     def for_raw(cls, spark: SparkSession, raw_dir: str) -> Lake:
         return cls(spark, default_lake_root(spark, raw_dir))
 
+    # -- catalog -----------------------------------------------------------
+    def database(self, layer: str) -> str:
+        """The catalog database of a layer. Each lake has its own, named after its folder."""
+        return re.sub(r"\W", "_", f"{os.path.basename(self.root)}_{layer}").lower()
+
+    def view_name(self, layer: str, name: str) -> str:
+        return f"`{self.database(layer)}`.`{name}`"
+
     # -- paths -------------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
         if layer not in LAYERS:

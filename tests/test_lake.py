@@ -1,9 +1,13 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from pitwall.plans.bronze import BronzeTables, filled_columns, land_records
 from pitwall.plans.catalog import register_catalog_views, views_per_layer
+from pitwall.schemas import RAW_COLUMNS
 from pitwall.sources.csv_export import export_csv
+from pitwall.sources.lake import Lake
 
 
 def test_write_read_newest_version(spark, lake):
@@ -39,18 +43,48 @@ def test_catalog_views_follow_the_lake(spark, lake):
     lake.write(spark.range(2), "silver", "a")
     lake.write(spark.range(4), "marts", "b")
     register_catalog_views(lake)
-    assert spark.table("silver.a").count() == 2
-    counts = {r.layer: r.n_views for r in views_per_layer(spark).collect()}
-    assert counts["silver"] >= 1 and counts["marts"] >= 1
-    assert spark.table("marts.b").agg(F.sum("id")).first()[0] == 6
+    assert spark.table(lake.view_name("silver", "a")).count() == 2
+    counts = {r.layer: r.n_views for r in views_per_layer(lake).collect()}
+    assert counts["silver"] == 1 and counts["marts"] == 1
+    assert spark.table(lake.view_name("marts", "b")).agg(F.sum("id")).first()[0] == 6
 
 
 def test_catalog_keeps_views_of_others(spark, lake):
     register_catalog_views(lake)
-    spark.sql("CREATE OR REPLACE VIEW silver.by_hand AS SELECT 1 AS one")
+    by_hand = lake.view_name("silver", "by_hand")
+    spark.sql(f"CREATE OR REPLACE VIEW {by_hand} AS SELECT 1 AS one")
     lake.write(spark.range(3), "silver", "own")
     register_catalog_views(lake)
-    assert spark.table("silver.by_hand").count() == 1
+    assert spark.table(by_hand).count() == 1
+
+
+def test_lakes_keep_their_own_views(spark, lake):
+    other = Lake(spark, f"{lake.root}-other")
+    for rows, each in enumerate((lake, other), 1):
+        each.write(spark.range(rows), "silver", "t")
+        register_catalog_views(each)
+    assert [spark.table(each.view_name("silver", "t")).count() for each in (lake, other)] == [1, 2]
+
+
+def test_records_with_drifting_keys_land_whole(spark, lake):
+    # made-up records: a new key, an empty text, a nested value, a null and a repeated record
+    made = ['{"season": "2023", "Driver": {"driverId": "a"}, "note": ""}', '{"season": "2024", "apiVersion": "2", "gone": null}']
+    rows = land_records(lake, "race_results", spark.createDataFrame([(r,) for r in [*made, made[1]]], "value string"))
+    assert sorted(rows.columns) == ["Driver", "apiVersion", "note", "season"]
+    assert sorted(tuple(row) for row in rows.select("season", "Driver", "note", "apiVersion").collect()) == sorted(
+        [("2023", '{"driverId":"a"}', "", None), ("2024", None, None, "2"), ("2024", None, None, "2")]
+    )
+    views = register_catalog_views(lake)
+    assert {tuple(row) for row in filled_columns(lake, views).collect()} == {
+        ("results", "Driver", 3, 1), ("results", "apiVersion", 3, 2), ("results", "note", 3, 1), ("results", "season", 3, 3)
+    }
+    assert BronzeTables(lake).table("race_results").columns == RAW_COLUMNS["race_results"]
+
+
+@pytest.mark.parametrize("record", ['{"a": "1", "A": "2"}', "[1]", '{"cut": '])
+def test_unusable_records_fail(spark, lake, record):
+    with pytest.raises(Exception, match="case|JSON"):
+        land_records(lake, "races", spark.createDataFrame([(record,)], "value string")).collect()
 
 
 def test_csv_export_returns_rows_in_order(spark, lake):
