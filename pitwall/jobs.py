@@ -387,3 +387,11 @@ def build_lake(spark, raw_dir):
 
     lake = _lake(spark, raw_dir)
     return table_row_counts(lake, build(spark, raw_dir, lake))
+
+
+def lake_run_history(spark, raw_dir):
+    """Build the whole lake from the bronze layer up and return what was recorded of each step."""
+    from pitwall.plans.run_history import build_recorded_lake, step_history
+
+    lake = _lake(spark, raw_dir)
+    return step_history(lake, build_recorded_lake(RawTables(spark, raw_dir), lake))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitwall.plans.bronze import BronzeTables, filled_columns, land_records
 from pitwall.plans.catalog import register_catalog_views, views_per_layer
+from pitwall.plans.run_history import RecordedRun, run_history, step_history
 from pitwall.schemas import RAW_COLUMNS
 from pitwall.sources.csv_export import export_csv
 from pitwall.sources.lake import Lake
@@ -90,3 +91,21 @@ def test_unusable_records_fail(spark, lake, record):
 def test_csv_export_returns_rows_in_order(spark, lake):
     df = spark.range(200).repartition(8)
     assert [r.id for r in export_csv(lake, df, "ids", ["id"]).collect()] == list(range(200))
+
+
+def test_a_failed_step_is_recorded_and_ends_the_run(spark, lake):
+    done = []
+    with RecordedRun(lake) as first:
+        first.step("silver", "races", lambda: (3, "somewhere"))
+    with pytest.raises(ZeroDivisionError), RecordedRun(lake) as second:
+        second.step("silver", "races", lambda: (4, "somewhere"))
+        second.step("silver", "results", lambda: 1 / 0)
+        second.step("silver", "qualifying", lambda: done.append(1))
+    assert not done
+    steps = {(row.run_id, row.step_name): row for row in step_history(lake).collect()}
+    assert {key: (row.status, row.rows_written) for key, row in steps.items()} == {
+        (first.run_id, "races"): ("succeeded", 3), (second.run_id, "races"): ("succeeded", 4), (second.run_id, "results"): ("failed", None)
+    }
+    failed = steps[second.run_id, "results"]
+    assert failed.error_type == "ZeroDivisionError" and "1 / 0" in failed.traceback_text and failed.ended_at >= failed.started_at
+    assert {row.run_id: row.status for row in run_history(lake).collect()} == {first.run_id: "succeeded", second.run_id: "failed"}
