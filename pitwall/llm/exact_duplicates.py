@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pitwall.llm.storage import new_folder
+from pitwall.llm.storage import new_folder, stored
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -73,15 +73,30 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
     Texts are equal when identical after lower-casing A-Z; null counts as empty. Returns ``doc``
     (the whole row, so that its columns cannot clash), ``digest``, ``keep_id`` (the largest doc_id
-    among equal texts), ``group_size`` and ``kept``. Rows that repeat both the doc_id and the text
-    of the document that stays are kept too; a null doc_id is below all others. An empty table
-    gives no rows.
+    among equal texts), ``group_size`` and ``kept``. Exactly one row of each text is kept: if several
+    have the largest doc_id, or none has any, one of them is. A null doc_id is below all others. An
+    empty table gives no rows.
     """
-    groups = remember(docs, folder or new_folder(docs.sparkSession, "seen-texts"))
+    folder = folder or new_folder(docs.sparkSession, "seen-texts")
+    groups = remember(docs, folder)
     rows = docs.select(F.struct("*").alias("doc"), normalised(F.col("text")).alias("bytes"))
     rows = rows.withColumn("digest", digest(F.col("bytes"))).join(groups, "digest")
     stays = F.col("doc.doc_id").eqNullSafe(F.col("keep_id"))
     kept = rows.where(stays & (F.col("group_size") > 1)).groupBy("digest").agg(F.max("bytes").alias("kept_bytes"))
     same = F.col("kept_bytes").isNull() | (F.col("kept_bytes") == F.col("bytes"))
     checked = F.when(same, stays).otherwise(F.raise_error(F.lit("different texts have one digest")).cast("boolean"))
-    return rows.join(kept, "digest", "left").select("doc", "digest", "keep_id", "group_size", checked.alias("kept"))
+    found = rows.join(kept, "digest", "left").select("doc", "digest", "keep_id", "group_size", checked.alias("kept"))
+
+    arrived = docs.sparkSession.read.parquet(f"{folder}/arrived").groupBy("digest", "doc_id").agg(F.count(F.lit(1)).alias("rows"))
+    repeated = arrived.where("rows > 1").join(groups, "digest").where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("digest")
+    if repeated.isEmpty():
+        return found
+    # of the rows that could all stay, the first as written does
+    repeated = stored(repeated, "repeated-rows")
+    numbered = stored(
+        found.where("kept").join(repeated, "digest", "left_semi").withColumn("row", F.monotonically_increasing_id()), "rows-that-could-stay"
+    )
+    first = numbered.groupBy("digest").agg(F.min("row").alias("row")).withColumn("first", F.lit(True))
+    decided = numbered.join(first, ["digest", "row"], "left").withColumn("kept", F.col("first").isNotNull())
+    others = found.where("not kept").unionByName(found.where("kept").join(repeated, "digest", "left_anti").select(found.columns))
+    return others.unionByName(decided.select(found.columns))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from pitwall.llm.components import connected_components
+from pitwall.llm.process_memory import remember_only
 from pitwall.llm.storage import stored
 
 SHINGLE_WORDS = 5
@@ -81,6 +82,7 @@ def minima(found: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    remember_only("shingles", _word.cache_clear)
     number = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
         sizes, keys, bands, least = [], [], [], []

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
+from pitwall.llm.process_memory import remember_only
+
 SPACE = "▁"
 #: Longer texts are counted in chunks of so many characters.
 CHUNK_CHARACTERS = 1 << 20
@@ -208,10 +210,13 @@ def prefix_scan(maps: list[ChunkMap], compose: Callable[[ChunkMap, ChunkMap], Ch
     return maps
 
 
-@lru_cache(maxsize=1)
+_counters = lru_cache(maxsize=1)(TokenCounter)
+
+
 def counter(path: str) -> TokenCounter:
     """One machine per process and file, so that tasks share what it remembers."""
-    return TokenCounter(path)
+    remember_only("token counts", _counters.cache_clear)
+    return _counters(path)
 
 
 def default_model() -> str:

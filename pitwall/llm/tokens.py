@@ -7,12 +7,15 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import regex
 from tokenizers import Tokenizer
 
-#: Text parts whose ids each process remembers; the memory is emptied when it is full.
+from pitwall.llm.process_memory import remember_only
+
+#: Text parts whose ids each process remembers; when full, the older half is forgotten.
 REMEMBERED = 400_000
 #: How byte-level tokenizers of this family split a text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -68,9 +71,10 @@ class TextEncoder:
         """The ids as little-endian unsigned 32-bit integers."""
         if not self.by_part or self.whole.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self.parts) > REMEMBERED:
-            self.parts.clear()
-            self.pieces.clear()
+        for known in (self.parts, self.pieces):
+            if len(known) > REMEMBERED:
+                for old in list(islice(known, REMEMBERED // 2)):
+                    del known[old]
         first, *rest = text.split(" ")
         known = self.parts
         found = [self._encode_part(first)]
@@ -81,7 +85,10 @@ class TextEncoder:
         return b"".join(found)
 
 
-@lru_cache(maxsize=2)
+_encoders = lru_cache(maxsize=2)(TextEncoder)
+
+
 def encoder(path: str) -> TextEncoder:
     """One encoder per process and file, so that tasks share what it remembers."""
-    return TextEncoder(path)
+    remember_only("token ids", _encoders.cache_clear)
+    return _encoders(path)

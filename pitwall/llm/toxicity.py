@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.process_memory import remember_only
+
 #: Labelled documents of each class that the model is fitted on, at most.
 SAMPLE_TOXIC, SAMPLE_CLEAN = 4000, 6000
 FEATURES = 1 << 20
@@ -143,8 +145,11 @@ def fit(toxic: np.ndarray, bags: list[np.ndarray], sizes: list[np.ndarray]) -> T
 
 
 def held_out(doc_id) -> F.Column:
-    """Documents that are never trained on: every fifth by the checksum of the doc_id."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+    """Documents that are never trained on: every fifth by the checksum of the doc_id.
+
+    Documents without doc_id have no label to train on and count as not held out.
+    """
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def train(
@@ -178,6 +183,7 @@ def toxicity_score(model: ToxicityModel, text: F.Column) -> F.Column:
 
     @F.arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        remember_only("toxicity", model.words.clear)
         for batch in texts:
             yield pa.array([model.score(value.as_py()) for value in batch], pa.float64())
 

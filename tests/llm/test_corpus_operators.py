@@ -15,6 +15,7 @@ from pitwall.llm.exact_duplicates import exact_duplicates
 from pitwall.llm.main_text import main_text
 from pitwall.llm.near_duplicates import BANDS, ROWS, alike_across_components, near_duplicates
 from pitwall.llm.packing import pack_documents
+from pitwall.llm.process_memory import remember_only
 from pitwall.llm.repeated_text import VERY_COMMON, _pieces, without_repeated_text
 from pitwall.llm.similar_lines import without_similar_lines
 from pitwall.llm.suffixes import repeated_windows
@@ -235,6 +236,21 @@ def test_exact_duplicates(docs, none):
     assert exact_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_text_is_kept(spark):
+    made = [(None, "A", 1), (None, "a", 2), (None, "a", 2), (4, "b", 1), (4, "B", 1), (4, "b", 1), (3, "b", 9), (4, "c", 0), (None, None, 0), (9, "", 0)]
+    found = exact_duplicates(spark.createDataFrame(made, "doc_id long, text string, kept int")).collect()
+    assert sorted((tuple(row["doc"]) for row in found), key=str) == sorted(made, key=str)
+    kept = [((row["doc"].text or "").lower(), row["doc"].doc_id) for row in found if row.kept]
+    assert sorted(kept, key=str) == sorted([("a", None), ("b", 4), ("c", 4), ("", 9)], key=str)
+
+
+def test_operators_forget_what_others_remembered():
+    own = encoder(default_tokenizer())
+    assert own.encode("some words") and encoder(default_tokenizer()) is own
+    remember_only("another operator")
+    assert encoder(default_tokenizer()) is not own
+
+
 def test_toxicity_finds_documents_and_sentences(spark):
     # made-up documents; "vile" and its forms stand for insults
     rng = random.Random(2)
