@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
+from xxhash import xxh3_64_intdigest
 
 from pitwall.llm.components import connected_components
-from pitwall.llm.process_memory import remember_only
 from pitwall.llm.storage import stored
 
 SHINGLE_WORDS = 5
@@ -52,11 +52,6 @@ _PLACES = _random.integers(0, 1 << 63, SHINGLE_WORDS, np.uint64) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-@lru_cache(maxsize=100_000)
-def _word(word: bytes) -> int:
-    return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> np.uint64(31)) * _MIX
     return values ^ values >> np.uint64(29)
@@ -65,7 +60,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 def shingles(text: str | None) -> np.ndarray:
     """The set of a text's shingles as sorted 64-bit hashes. A text with fewer words is one shingle."""
     words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(_word, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     if 0 < len(hashes) < SHINGLE_WORDS:
         return _mixed(np.array([(hashes * _PLACES[: len(hashes)]).sum() + np.uint64(len(hashes))], np.uint64))
     last = len(hashes) - SHINGLE_WORDS + 1
@@ -82,7 +77,6 @@ def minima(found: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    remember_only("shingles", _word.cache_clear)
     number = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
         sizes, keys, bands, least = [], [], [], []
@@ -117,15 +111,16 @@ def _alike(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array((a == b).mean(axis=1) >= LEAST_EQUAL)
 
 
+def similar(one: pa.BinaryScalar, other: pa.BinaryScalar) -> bool:
+    a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (one, other))
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= LINKED * (len(a) + len(b) - common)
+
+
 @F.arrow_udf(BooleanType())
 def _linked(one: pa.Array, other: pa.Array) -> pa.Array:
     """Whether the full sets are similar enough."""
-    out = []
-    for a, b in zip(one, other, strict=True):
-        a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-        common = len(np.intersect1d(a, b, assume_unique=True))
-        out.append(100 * common >= LINKED * (len(a) + len(b) - common))
-    return pa.array(out, pa.bool_())
+    return pa.array([similar(a, b) for a, b in zip(one, other, strict=True)], pa.bool_())
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -151,11 +146,34 @@ def _alike_in_block(block: pa.Table) -> pa.Table:
         found = other["doc_id"][places[(b[places] == a[n]).mean(axis=1) >= LEAST_EQUAL]] if len(places) else places
         pairs.append(np.stack([np.minimum(found, doc_id), np.maximum(found, doc_id)]))
     first, second = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+    cell = pa.array([f"{block['band'][0]} {block['row'][0]} {block['column'][0]}"] * len(first), pa.string())
+    return pa.table({"a": pa.array(first, pa.int64()), "b": pa.array(second, pa.int64()), "cell": cell})
+
+
+def _links_in_cell(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """Confirmed pairs of one block. A pair that other links of the block already join is not needed."""
+    shingles: dict[int, list[pa.BinaryScalar]] = {}  # texts with one doc_id are one document
+    for doc_id, found in zip(sets["id"].to_pylist(), sets["shingles"], strict=True):
+        shingles.setdefault(doc_id, []).append(found)
+    group = {doc_id: doc_id for doc_id in shingles}
+
+    def root(doc_id: int) -> int:
+        while group[doc_id] != doc_id:
+            group[doc_id] = doc_id = group[group[doc_id]]
+        return doc_id
+
+    links = []
+    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist(), strict=True):
+        if root(a) != root(b) and any(similar(*texts) for texts in product(shingles[a], shingles[b])):
+            group[root(a)] = root(b)
+            links.append((a, b))
+    first, second = zip(*links, strict=True) if links else ((), ())
     return pa.table({"a": pa.array(first, pa.int64()), "b": pa.array(second, pa.int64())})
 
 
 def alike_across_components(buckets: DataFrame, sketches: DataFrame) -> DataFrame:
-    """All pairs (a, b) of a bucket that are in different components and whose minima agree often enough.
+    """All pairs (a, b) of a bucket that are in different components and whose minima agree often enough,
+    with one of the blocks (``cell``) in which they met.
 
     ``buckets`` has ``band``, ``doc_id``, ``n_shingles`` and ``component``. A bucket of any size is
     dealt out in blocks; what lies in its largest component is never compared with itself.
@@ -176,7 +194,9 @@ def alike_across_components(buckets: DataFrame, sketches: DataFrame) -> DataFram
     cells = F.when(F.col("outside"), F.concat(as_left, as_right)).otherwise(as_right)
     dealt = entries.join(sketches.select("doc_id", "minima"), "doc_id").withColumn("cell", F.explode(cells))
     dealt = dealt.select("band", "cell.*", "doc_id", "n_shingles", "component", "outside", "minima")
-    return dealt.groupBy("band", "row", "column").applyInArrow(_alike_in_block, "a bigint, b bigint").distinct()
+    return dealt.groupBy("band", "row", "column").applyInArrow(_alike_in_block, "a bigint, b bigint, cell string").groupBy("a", "b").agg(
+        F.min("cell").alias("cell")
+    )
 
 
 def confirmed(alike: DataFrame, docs: DataFrame, name: str) -> DataFrame:
@@ -188,6 +208,20 @@ def confirmed(alike: DataFrame, docs: DataFrame, name: str) -> DataFrame:
     return stored(links.select("a", "b"), f"{name}-links")
 
 
+def confirmed_in_blocks(alike: DataFrame, docs: DataFrame) -> DataFrame:
+    """Enough of the pairs (a, b, cell) whose full sets are similar enough to join all that they join.
+
+    The pairs of a block are confirmed together, so that each document's set is sent to a block once
+    and not with each of its pairs.
+    """
+    alike = stored(alike, "more-candidates")
+    needed = alike.select(F.col("cell").alias("in_cell"), F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = docs.join(needed.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = wanted.mapInArrow(_sets, "id bigint, shingles binary")
+    links = alike.groupBy("cell").cogroup(needed.join(sets, "id").groupBy("in_cell"))
+    return stored(links.applyInArrow(_links_in_cell, "a bigint, b bigint"), "more-links")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Every document with its group of near duplicates.
 
@@ -218,7 +252,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     grouped = buckets.join(found, F.col("doc_id") == F.col("node"), "left")
     grouped = grouped.select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     rest = alike_across_components(grouped, entries).join(with_head, ["a", "b"], "left_anti")
-    more = confirmed(rest, docs, "more")
+    more = confirmed_in_blocks(rest, docs)
     equal = same.toDF("a", "b")
     groups = connected_components(links.unionByName(more).unionByName(equal))
     component = F.coalesce("component", "doc_id")

@@ -158,4 +158,6 @@ def read_token_files(files: DataFrame) -> DataFrame:
     ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers)."""
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("start", F.coalesce(F.sum("ids").over(before), F.lit(0)))  # a row for each file
-    return placed.repartition("path").mapInArrow(_read, DOCUMENTS)
+    # the list is tiny, but each row stands for a whole file: a number keeps Spark from joining the tasks
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return placed.repartition(tasks, "path").mapInArrow(_read, DOCUMENTS)

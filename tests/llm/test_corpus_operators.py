@@ -269,6 +269,31 @@ def test_toxicity_finds_documents_and_sentences(spark):
     assert model.score("so be it. " * 100_000) == 0  # length alone makes no text toxic
 
 
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    """Chains of edited texts around the limit, as made up for the test, in small blocks."""
+    monkeypatch.setattr("pitwall.llm.near_duplicates.BLOCK_ENTRIES", 4)
+    rng, texts = random.Random(8), []
+    for start in range(6):
+        text = words(start, 90)
+        for _ in range(9):
+            text = list(text)
+            for _ in range(rng.choice([0, 1, 2, 3])):
+                text[rng.randrange(90)] = f"new{rng.randrange(10**6)}"
+            texts.append(text)
+    rng.shuffle(texts)
+    sets = [{tuple(text[n : n + 5]) for n in range(86)} for text in texts]
+    group = list(range(len(texts)))
+    for b, one in enumerate(sets):
+        for a in range(b):
+            if 100 * len(one & sets[a]) >= 75 * len(one | sets[a]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    frame = spark.createDataFrame([(n, " ".join(text)) for n, text in enumerate(texts)], "doc_id long, text string")
+    found = rows(near_duplicates(frame))
+    assert [found[n].component_id for n in range(len(texts))] == group
+    assert 6 < len(set(group)) < len(texts)
+
+
 def test_every_pair_across_components_is_compared(spark, monkeypatch):
     """Entries of a large bucket meet in blocks: no pair between components is left out or repeated."""
     monkeypatch.setattr("pitwall.llm.near_duplicates.BLOCK_ENTRIES", 3)
@@ -277,6 +302,6 @@ def test_every_pair_across_components_is_compared(spark, monkeypatch):
     buckets = spark.createDataFrame([(7, n, 10, c) for n, c in component.items()], "band bigint, doc_id bigint, n_shingles bigint, component bigint")
     sketches = spark.createDataFrame([(n, same) for n in component], "doc_id bigint, minima binary")
     found = alike_across_components(buckets, sketches).collect()
-    assert sorted(tuple(pair) for pair in found) == [
+    assert sorted(tuple(pair)[:2] for pair in found) == [
         (a, b) for a in component for b in component if a < b and component[a] != component[b]
     ]
