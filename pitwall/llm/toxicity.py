@@ -116,14 +116,21 @@ def fit(toxic: np.ndarray, bags: list[np.ndarray], sizes: list[np.ndarray]) -> T
     weights = np.zeros(FEATURES)
     if not len(toxic) or toxic.min() == toxic.max():
         return ToxicityModel(weights, PRIOR)
-    distinct = [np.unique(bag) for bag in bags]
-    seen = np.bincount(np.concatenate(distinct), minlength=FEATURES)
-    seen_toxic = np.bincount(np.concatenate([x for x, y in zip(distinct, toxic, strict=True) if y]), minlength=FEATURES)
+    seen, seen_toxic = np.zeros(FEATURES, np.int64), np.zeros(FEATURES, np.int64)
+    for bag, is_toxic in zip(bags, toxic, strict=True):
+        distinct = np.unique(bag)
+        seen[distinct] += 1
+        seen_toxic[distinct] += int(is_toxic)
     expected = seen * toxic.mean()
     telling = (seen >= LEAST_DOCUMENTS) & (seen_toxic - expected > LEAST_DEVIATION * np.sqrt(expected))
-    flat, size = np.concatenate(bags), np.concatenate(sizes)
-    sentence = np.repeat(np.arange(len(size)), size)
-    doc = np.repeat(np.arange(len(sizes)), [len(x) for x in sizes])
+    # only the few telling features of each document are held together
+    used = [telling[bag] for bag in bags]
+    flat = np.concatenate([bag[told] for bag, told in zip(bags, used, strict=True)])
+    first = np.cumsum([0, *(len(size) for size in sizes)])
+    sentence = np.concatenate(
+        [np.repeat(np.arange(at, at + len(size)), size)[told] for at, size, told in zip(first, sizes, used, strict=False)]
+    )
+    doc = np.repeat(np.arange(len(sizes)), [len(size) for size in sizes])
     for penalty, epochs in ((PENALTY, EPOCHS), (0.0, EPOCHS)):
         used = telling[flat]
         flat, sentence = flat[used], sentence[used]
