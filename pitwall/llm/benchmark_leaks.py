@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.process_memory import remember_only
+
 WINDOW_WORDS = 10
 #: Bytes of item texts that are sent to all tasks at once; more items take several passes.
 BLOCK_BYTES = 16_000_000
@@ -135,6 +137,7 @@ def item_blocks(docs: DataFrame, items: DataFrame, window_words: int, block_byte
 
 def _find(block: ItemBlock) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remember_only("benchmark passages")
         for batch in batches:
             n_words, all_spans, all_items = [], [], []
             before = zip(batch["spans"].to_pylist(), batch["items"].to_pylist(), strict=True)

@@ -24,6 +24,7 @@ from pyspark.sql.types import BooleanType
 from xxhash import xxh3_64_intdigest
 
 from pitwall.llm.components import connected_components
+from pitwall.llm.process_memory import remember_only
 from pitwall.llm.storage import stored
 
 SHINGLE_WORDS = 5
@@ -77,6 +78,7 @@ def minima(found: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    remember_only("shingles")
     number = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
         sizes, keys, bands, least = [], [], [], []

@@ -9,13 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pyarrow as pa
+
 _forget_last: dict[str, Callable[[], object]] = {}
 
 
 def remember_only(operator: str, forget: Callable[[], object] = lambda: None) -> None:
-    """Forget what other operators remembered; ``forget`` does the same for this one later."""
+    """Forget what other operators remembered and give their memory back to the system.
+
+    ``forget`` does the same for this operator later.
+    """
     if operator not in _forget_last:
         for forget_last in _forget_last.values():
             forget_last()
         _forget_last.clear()
+        pa.default_memory_pool().release_unused()
         _forget_last[operator] = forget
