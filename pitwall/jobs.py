@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import careers, catalog, forecast, insights, quality, race_craft, ratings, reports, silver
+from pitwall.plans import careers, catalog, forecast, insights, quality, race_craft, ratings, refetch, reports, silver, title_odds as titles
 from pitwall.plans.lake_tables import LakeTables
 from pitwall.sources.csv_export import export_csv
 from pitwall.sources.lake import Lake
@@ -262,6 +262,16 @@ def safety_car_laps(spark, raw_dir):
     return race_craft.neutralised_laps(_tables(spark, raw_dir).intermediate("lap_pace_normalized"))
 
 
+def overtakes(spark, raw_dir):
+    t = _tables(spark, raw_dir)
+    return race_craft.overtakes(t.silver("lap_times"), t.silver("pit_stops"))
+
+
+def title_odds(spark, raw_dir):
+    t = _tables(spark, raw_dir)
+    return titles.title_odds(t.silver("results"), t.silver("sprint_results"), t.silver("races"))
+
+
 def driver_career_records(spark, raw_dir):
     t = _tables(spark, raw_dir)
     return careers.driver_careers(t.silver("results"), t.silver("sprint_results"), t.silver("drivers"))
@@ -295,6 +305,10 @@ def name_history(spark, raw_dir):
     return careers.name_history(raw.table("circuits"), raw.table("constructors"), raw.table("drivers"))
 
 
+def refetch_plan(spark, raw_dir):
+    return refetch.refetch_plan(_tables(spark, raw_dir))
+
+
 # -- data quality -------------------------------------------------------------------
 def check_unique_key(spark, raw_dir):
     return quality.unique_keys(_tables(spark, raw_dir))

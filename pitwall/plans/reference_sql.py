@@ -736,6 +736,23 @@ FROM (
     UNION SELECT 'driver_code', driverId, TRY_CAST(season AS INTEGER), trim(code) FROM drivers)
   WHERE value <> '' AND entity_id IS NOT NULL AND from_season IS NOT NULL)
 WHERE before IS DISTINCT FROM value""",
+    "overtakes": """
+, stopped AS (SELECT DISTINCT race_id, driver_id, lap FROM pit_t WHERE lap IS NOT NULL),
+clear AS (
+  SELECT l.race_id, l.driver_id, l.lap, min(l.position_at_lap) AS now
+  FROM laps_t l ANTI JOIN stopped USING (race_id, driver_id, lap)
+  WHERE l.position_at_lap IS NOT NULL GROUP BY ALL),
+compared AS (
+  SELECT b.race_id, b.driver_id, b.lap, a.now AS before, b.now
+  FROM clear a JOIN clear b ON a.race_id = b.race_id AND a.driver_id = b.driver_id AND b.lap = a.lap + 1),
+passes AS (
+  SELECT a.race_id, a.driver_id AS passing, b.driver_id AS passed
+  FROM compared a JOIN compared b ON a.race_id = b.race_id AND a.lap = b.lap AND a.before > b.before AND a.now < b.now)
+SELECT race_id, driver_id, coalesce(m.n, 0) AS passes_made, coalesce(s.n, 0) AS passes_suffered, coalesce(c.n, 0) AS laps_compared
+FROM (SELECT DISTINCT race_id, driver_id FROM laps_t)
+LEFT JOIN (SELECT race_id, passing AS driver_id, count(*) AS n FROM passes GROUP BY ALL) m USING (race_id, driver_id)
+LEFT JOIN (SELECT race_id, passed AS driver_id, count(*) AS n FROM passes GROUP BY ALL) s USING (race_id, driver_id)
+LEFT JOIN (SELECT race_id, driver_id, count(*) AS n FROM compared GROUP BY ALL) c USING (race_id, driver_id)""",
 }
 REFERENCE_SQL.update({name: _with(sql) for name, sql in _MORE.items()})
 

@@ -79,3 +79,24 @@ def test_forecast_without_earlier_season_is_mid_field(spark):
     found = finish_forecast(typed(spark, "results", rows), typed(spark, "qualifying", []))
     assert {row.predicted_finish for row in found.collect()} == {6.5}
     assert finish_forecast(typed(spark, "results", []), typed(spark, "qualifying", [])).count() == 0
+
+
+def test_passes_equal_a_count_over_all_pairs(spark):
+    rng = random.Random(8)
+    position = {(d, lap): rng.choice([None, *range(1, 12)]) for d in range(9) for lap in range(1, 8) if rng.random() < 0.9}
+    stops = {(d, lap) for d in range(10) for lap in range(1, 9) if rng.random() < 0.1}
+    found = race_craft.overtakes(
+        typed(spark, "lap_times", [{"race_id": "r", "driver_id": f"d{d}", "lap": lap, "position_at_lap": at} for (d, lap), at in position.items()]),
+        typed(spark, "pit_stops", [{"race_id": "r", "driver_id": f"d{d}", "lap": lap} for d, lap in [*stops, *stops]] + [{"race_id": "r", "driver_id": "d1"}]),
+    )
+    clear = {key: at for key, at in position.items() if at is not None and key not in stops}
+    compared = {(d, lap): (clear[d, lap - 1], at) for (d, lap), at in clear.items() if (d, lap - 1) in clear}
+    passes = [
+        (d, e) for (d, lap), (before, now) in compared.items() for (e, other), (its_before, its_now) in compared.items()
+        if lap == other and before > its_before and now < its_now
+    ]
+    wanted = {
+        (f"d{d}", sum(a == d for a, _ in passes), sum(b == d for _, b in passes), sum(a == d for a, _ in compared))
+        for d in {d for d, _ in position}
+    }
+    assert passes and {tuple(row)[1:] for row in found.collect()} == wanted
