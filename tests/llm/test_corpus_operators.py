@@ -219,14 +219,37 @@ def test_benchmark_passages(spark, docs, none, texts):
     items = spark.createDataFrame(
         [(7, " ".join(words(1, 200)[30:45])), (8, "ONE!"), (9, None), (None, "z")], "item_id long, text string"
     )
-    for block in (1, 10**6):  # all items in one pass, and a pass for each
-        found = rows(benchmark_passages(docs, items, block_bytes=block))
-        assert {i for i, row in found.items() if row["items"] == [7]} == {1, 2, 3, 4, 12}
-        assert [tuple(span) for span in found[1].spans] == [(30, 45)]
-        assert found[8]["items"] == [8] and found[11].spans and found[11]["items"] == []
+    found = rows(benchmark_passages(docs, items))
+    assert {i for i, row in found.items() if row["items"] == [7]} == {1, 2, 3, 4, 12}
+    assert [tuple(span) for span in found[1].spans] == [(30, 45)]
+    assert found[8]["items"] == [8] and found[11].spans and found[11]["items"] == []
     clean = without_benchmark_passages(docs, items)
     assert clean.columns == docs.columns and set(rows(clean)) == {5, 6, 7, 9, 10}
     assert benchmark_passages(none, items).count() == 0
+    nothing = items.where("item_id = 9")
+    assert not any(row.spans for row in benchmark_passages(docs, nothing).collect())
+    assert without_benchmark_passages(docs, nothing).count() == docs.count()
+
+
+def test_benchmark_passages_equal_a_search_for_every_window(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("ab", k=rng.randrange(40))) for _ in range(60)]
+    items = [(n % 25, " ".join(rng.choices("ab", k=rng.randrange(9)))) for n in range(30)]
+    docs = spark.createDataFrame([(n // 2, text, n) for n, text in enumerate(texts + texts[:9])], "doc_id long, text string, row int")
+    found = benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"), window_words=6).collect()
+    wanted = []
+    for doc_id, text, _ in docs.collect():
+        own, hit, listed = text.split(), set(), set()
+        for item_id, item in items:
+            item = item.split()
+            for window in [item[at : at + 6] for at in range(max(1, len(item) - 5)) if item]:
+                for at in range(len(own) - len(window) + 1):
+                    if own[at : at + len(window)] == window:
+                        hit.update(range(at, at + len(window)))
+                        listed.add(item_id)
+        wanted.append((doc_id, len(own), sorted(hit), sorted(listed)))
+    got = [(row.doc_id, row.n_words, [n for first, last in row.spans for n in range(first, last)], row["items"]) for row in found]
+    assert sorted(got) == sorted(wanted)
 
 
 def test_exact_duplicates(docs, none):
