@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import numpy as np
 from pitwall.plans import race_craft
 from pitwall.plans.forecast import finish_forecast
 from pitwall.schemas import SILVER_DDL, struct_type
@@ -100,3 +101,9 @@ def test_passes_equal_a_count_over_all_pairs(spark):
         for d in {d for d, _ in position}
     }
     assert passes and {tuple(row)[1:] for row in found.collect()} == wanted
+
+
+def test_passes_of_a_large_field_are_counted_without_a_row_for_every_pair_or_place():
+    n = 200_000
+    made, suffered = race_craft.passes(np.arange(n) * 1000, np.arange(n)[::-1])
+    assert (made == np.arange(n)).all() and (suffered == np.arange(n)[::-1]).all()
