@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitwall.functions.casts import json_struct
 from pitwall.streaming.running_order import raw_stream
-from pitwall.streaming.sink import latest_rows, run_available, update_log_writer
+from pitwall.streaming.sink import latest_rows, run_available
 
 KEYS = ["season", "driver_id"]
 SCHEMA = (
@@ -92,12 +92,5 @@ def refresh_championship(spark: SparkSession, source_dir: str, state_dir: str) -
         raw_stream(spark, source_dir, "race_results"),
         raw_stream(spark, source_dir, "sprint_results"),
     )
-    query = (
-        championship_totals(stream).writeStream.outputMode("update")
-        .foreachBatch(update_log_writer(f"{state_dir}/updates"))
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
+    run_available(championship_totals(stream), state_dir)
     return latest_rows(spark, f"{state_dir}/updates", KEYS, SCHEMA)
