@@ -9,6 +9,7 @@ pandas function run by ``applyInPandasWithState``.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -53,29 +54,29 @@ def entries(race_results: DataFrame, sprint_results: DataFrame) -> DataFrame:
 
 
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    # plain Python: a data frame for each driver's few rows would take most of the time
     season, driver = key
+    entries = {}
     if state.exists:
         kinds, rounds, points, wins = state.get
-        known = pd.DataFrame({"kind": kinds, "round": rounds, "points": points, "win": wins})
-    else:
-        known = pd.DataFrame(columns=ENTRY_COLUMNS)
-    frames = [known, *[b[ENTRY_COLUMNS] for b in batches]]
-    merged = pd.concat([f for f in frames if len(f)], ignore_index=True)
-    merged = merged.drop_duplicates(["kind", "round"], keep="last")
+        entries = {entry[:2]: entry[2:] for entry in zip(kinds, rounds, points, wins, strict=True)}
+    for batch in batches:
+        for kind, rnd, point, win in zip(*(batch[c].tolist() for c in ENTRY_COLUMNS), strict=True):
+            entries[kind, None if pd.isna(rnd) else int(rnd)] = (None if pd.isna(point) else float(point), bool(win))
     state.update((
-        merged["kind"].tolist(),
-        [None if pd.isna(r) else int(r) for r in merged["round"]],
-        [None if pd.isna(p) else float(p) for p in merged["points"]],
-        [bool(w) for w in merged["win"]],
+        [kind for kind, _ in entries],
+        [rnd for _, rnd in entries],
+        [point for point, _ in entries.values()],
+        [win for _, win in entries.values()],
     ))
-    rounds = merged["round"].dropna()
+    rounds = {rnd for _, rnd in entries} - {None}
     yield pd.DataFrame({
         "season": [season],
         "driver_id": [driver],
-        "total_points": [round(float(merged["points"].fillna(0).sum()), 6)],
-        "races_entered": [int(rounds.nunique())],
-        "wins": [int(merged["win"].astype(bool).sum())],
-        "last_round": [int(rounds.max()) if len(rounds) else None],
+        "total_points": [round(math.fsum(point or 0 for point, _ in entries.values()), 6)],
+        "races_entered": [len(rounds)],
+        "wins": [sum(win for _, win in entries.values())],
+        "last_round": [max(rounds, default=None)],
     })
 
 
