@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pitwall.llm.suffixes import repeated_windows
 from pitwall.llm.token_files import read_token_files, write_token_files
 from pitwall.llm.tokens import default_tokenizer, encoder
 from pitwall.llm.toxicity import toxic_sentences, toxicity_score, train
+from pitwall.sources.lake import shared_dir
 
 SCHEMA = "doc_id long, text string, ids int, kept string"  # the last two clash with result columns
 
@@ -56,6 +58,10 @@ def rows(df, key="doc_id"):
     return {row[key]: row for row in df.collect()}
 
 
+def stored_files(spark):
+    return Path(shared_dir(spark).removeprefix("file:")).glob("pitwall-llm/line*/*.parquet")
+
+
 def test_suffix_order_finds_repeated_windows():
     rng = random.Random(5)
     for _ in range(40):
@@ -208,6 +214,20 @@ def test_four_words_match_within_five(spark):
     assert {i: row.text for i, row in found.items()} == {1: texts[1], 2: "l m n x"}
 
 
+def test_similar_long_lines_take_less_room_than_their_text(spark):
+    rng = random.Random(4)
+    base = [words(seed, 150 + seed) for seed in range(60)]
+    lines = base + [[w if rng.random() > share else f"{w}x" for w in line] for line in base for share in (0.05, 0.11, 0.2)]
+    made = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    before = set(stored_files(spark))
+    found = rows(without_similar_lines(spark.createDataFrame(made, "doc_id long, text string")))
+    sets = [set(line) for line in lines]
+    similar = {i for i, one in enumerate(sets) if any(10 * len(one & other) >= 8 * len(one | other) for other in sets[:i])}
+    assert 60 < len(similar) < 180
+    assert {i for i, row in found.items() if row.n_removed} == similar
+    assert sum(path.stat().st_size for path in set(stored_files(spark)) - before) < sum(len(text.encode()) for _, text in made) / 2
+
+
 def test_similar_lines_of_texts_that_share_a_doc_id(spark):
     for doc_id in (None, 5):
         made = [(doc_id, "one\ntwo\ntwo"), (doc_id, "six\nten\nelf")]
