@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pitwall.plans.bronze import BronzeTables, filled_columns, land_records
@@ -8,7 +9,7 @@ from pitwall.plans.catalog import register_catalog_views, views_per_layer
 from pitwall.plans.run_history import RecordedRun, run_history, step_history
 from pitwall.schemas import RAW_COLUMNS
 from pitwall.sources.csv_export import export_csv
-from pitwall.sources.lake import Lake
+from pitwall.sources.lake import OPEN_FILES_SETTING, Lake
 
 
 def test_write_read_newest_version(spark, lake):
@@ -109,3 +110,18 @@ def test_a_failed_step_is_recorded_and_ends_the_run(spark, lake):
     failed = steps[second.run_id, "results"]
     assert failed.error_type == "ZeroDivisionError" and "1 / 0" in failed.traceback_text and failed.ended_at >= failed.started_at
     assert {row.run_id: row.status for row in run_history(lake).collect()} == {first.run_id: "succeeded", second.run_id: "failed"}
+
+
+def test_partitioned_tables_are_written_without_sorting(spark, lake, monkeypatch):
+    seen, parquet = [], DataFrameWriter.parquet
+
+    def watched(self, *args, **kwargs):
+        seen.append(spark.conf.get(OPEN_FILES_SETTING))
+        return parquet(self, *args, **kwargs)
+
+    before = spark.conf.get(OPEN_FILES_SETTING)
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    rows = spark.range(100).selectExpr("id", "id % 7 AS season")
+    stored = lake.write(rows, "silver", "results", partition_by=["season"])
+    assert int(seen[0]) > 0 and spark.conf.get(OPEN_FILES_SETTING) == before
+    assert sorted(map(tuple, stored.collect())) == [(n, n % 7) for n in range(100)]
