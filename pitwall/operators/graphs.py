@@ -1,7 +1,8 @@
 """Connected groups and least-squares potentials of a graph held in DataFrames.
 
 Both run in rounds, each of which joins the edges with one number for each node. No node's
-neighbours and no group ever meet in one task.
+neighbours and no group ever meet in one task. The joins ask for sorted merges, as broadcasting the
+nodes in every round would bring them to the driver again and again.
 """
 
 from __future__ import annotations
@@ -24,14 +25,14 @@ def linked_groups(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataF
     """
     groups = scratch.stored(nodes.select("node", F.col("node").alias("linked_group")))
     while True:
-        around = edges.join(groups.withColumnRenamed("node", "other"), "other").groupBy("node").agg(
+        around = edges.join(groups.withColumnRenamed("node", "other").hint("merge"), "other").groupBy("node").agg(
             F.min("linked_group").alias("around")
         )
-        nearer = groups.join(around, "node", "left").select(
+        nearer = groups.join(around.hint("merge"), "node", "left").select(
             "node", "linked_group", F.least("linked_group", "around").alias("near")
         )
         beyond = groups.select(F.col("node").alias("near"), F.col("linked_group").alias("beyond"))
-        moved = nearer.join(beyond, "near", "left").select(
+        moved = nearer.join(beyond.hint("merge"), "near", "left").select(
             "node", F.least("near", "beyond").alias("linked_group"), (F.least("near", "beyond") != F.col("linked_group")).alias("moved")
         )
         moved = scratch.stored(moved)
@@ -52,10 +53,10 @@ def potentials(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFram
     state = nodes.select("node", "weight", zero.alias("x"), F.col("pull").alias("left"), (F.col("pull") * scale).alias("way"))
     first = None
     for _ in range(MOST_STEPS):
-        way = edges.join(state.select(F.col("node").alias("other"), "way"), "other")
+        way = edges.join(state.select(F.col("node").alias("other"), "way").hint("merge"), "other")
         around = way.groupBy("node").agg(F.sum(F.col("weight") * F.col("way")).alias("around"))
         turned = F.col("weight") * F.col("way") - F.coalesce("around", zero)
-        state = scratch.stored(state.join(around, "node", "left").withColumn("turned", turned).drop("around"))
+        state = scratch.stored(state.join(around.hint("merge"), "node", "left").withColumn("turned", turned).drop("around"))
         total = state.agg(
             F.sum(F.col("way") * F.col("turned")).alias("bend"),
             F.sum(F.col("left") * F.col("left") * scale).alias("left"),

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from pitwall.operators.graphs import linked_groups, potentials
 from pitwall.plans.ratings import pace_ratings
 from pitwall.schemas import SILVER_DDL, struct_type
 from pitwall.sources.scratch import Scratch
@@ -47,3 +48,21 @@ def test_pace_ratings_equal_a_direct_solution(spark):
             assert math.isclose(found[driver].pace_factor, math.exp(expected[driver] - middle), rel_tol=1e-9)
         assert math.isclose(math.prod(found[driver].pace_factor for driver in group), 1, rel_tol=1e-9)
     assert found["solo"].n_compared == 0 and found["m"].n_compared == sum(row[2] == "m" for row in rows)
+
+
+def test_no_round_brings_the_nodes_to_the_driver(spark):
+    plans = []
+
+    class Watched(Scratch):
+        def stored(self, df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().stored(df)
+
+    nodes = spark.createDataFrame([("a", 1.0, 0.5), ("b", 1.0, -0.5)], "node string, weight double, pull double")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "node string, other string, weight double")
+    with Watched(spark) as scratch:
+        nodes, edges = scratch.stored(nodes), scratch.stored(edges)
+        assert {row.linked_group for row in linked_groups(nodes, edges, scratch).collect()} == {"a"}
+        found = {row.node: row.x for row in potentials(nodes, edges, scratch).collect()}
+    assert abs(found["a"] - found["b"] - 0.5) < 1e-12
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
