@@ -5,13 +5,16 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Draws of each season's rest. The standard error of a chance is at most 0.0036.
 DRAWS = 20_000
+#: Draws that are held at a time: as many as this, and fewer for large fields of drivers.
 BLOCK_DRAWS = 1_000
+BLOCK_TOTALS = 4_000_000
 
 
 def chances(so_far: np.ndarray, scores: np.ndarray, remaining: int, seed: int, draws: int = DRAWS) -> np.ndarray:
@@ -22,8 +25,9 @@ def chances(so_far: np.ndarray, scores: np.ndarray, remaining: int, seed: int, d
     """
     rng, won, done = np.random.default_rng(seed), np.zeros(len(so_far)), 0
     draws = draws if remaining > 0 else 1
+    block = min(BLOCK_DRAWS, max(1, BLOCK_TOTALS // max(1, len(so_far))))
     while done < draws:
-        n = min(BLOCK_DRAWS, draws - done)
+        n = min(block, draws - done)
         often = rng.multinomial(max(remaining, 0), np.full(len(scores), 1 / len(scores)), size=n)
         totals = so_far + often.astype(float) @ scores
         first = totals == totals.max(axis=1, keepdims=True)
@@ -32,17 +36,24 @@ def chances(so_far: np.ndarray, scores: np.ndarray, remaining: int, seed: int, d
     return won / draws
 
 
-def _after_race(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    race, remaining = key[0], int(rows["remaining"].iloc[0])
-    driver, names = pd.factorize(rows["driver_id"], use_na_sentinel=False)
-    past, races = pd.factorize(rows["race_id"])
+def _coded(texts: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """Each text's number among the distinct ones, and these; a null counts as a text."""
+    coded = texts.combine_chunks().dictionary_encode(null_encoding="encode")
+    return coded.indices.to_numpy(), coded.dictionary
+
+
+def _after_race(rows: pa.Table) -> pa.Table:
+    race, remaining = rows["of_race"][0].as_py(), rows["remaining"][0].as_py()
+    driver, names = _coded(rows["driver_id"])
+    past, races = _coded(rows["race_id"])
     scores = np.zeros((len(races), len(names)))
-    np.add.at(scores, (past, driver), rows["points"].to_numpy(float))
-    own = (rows["season"] == rows["of_season"]).to_numpy()
+    np.add.at(scores, (past, driver), rows["points"].to_numpy().astype(float))
+    own = pc.equal(rows["season"], rows["of_season"]).to_numpy()
     entered = np.unique(driver[own])
     so_far = scores[np.unique(past[own])].sum(axis=0)[entered]
-    return pd.DataFrame({
-        "race_id": race, "driver_id": names[entered], "points_so_far": so_far / 1e6, "rounds_remaining": remaining,
+    return pa.table({
+        "race_id": pa.repeat(race, len(entered)), "driver_id": names.take(pa.array(entered)), "points_so_far": so_far / 1e6,
+        "rounds_remaining": pa.repeat(pa.scalar(remaining, pa.int32()), len(entered)),
         "title_chance": chances(so_far, scores[:, entered], remaining, zlib.crc32(race.encode())),
     })
 
@@ -67,6 +78,6 @@ def title_odds(results: DataFrame, sprint_results: DataFrame, races: DataFrame)
     past = scores.withColumn("of_season", F.explode(F.array("season", F.col("season") + 1)))
     past = past.join(F.broadcast(run), "of_season")  # a row for each race of the calendar
     past = past.where((F.col("season") < F.col("of_season")) | (F.col("round") <= F.col("of_round")))
-    return past.groupBy("of_race").applyInPandas(
+    return past.groupBy("of_race").applyInArrow(
         _after_race, "race_id string, driver_id string, points_so_far double, rounds_remaining int, title_chance double"
     )

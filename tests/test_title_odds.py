@@ -1,8 +1,11 @@
 """Chances of the title against all possible rests of a season."""
 
+import tracemalloc
 from itertools import product
 
-from pitwall.plans.title_odds import title_odds
+import numpy as np
+
+from pitwall.plans.title_odds import chances, title_odds
 from pitwall.schemas import SILVER_DDL, struct_type
 
 
@@ -38,3 +41,11 @@ def test_chances_are_near_those_over_all_rests(spark):
 
 def test_no_results_no_chances(spark):
     assert title_odds(*(typed(spark, name, []) for name in ("results", "sprint_results", "races"))).count() == 0
+
+
+def test_large_fields_are_drawn_in_small_blocks():
+    tracemalloc.start()
+    won = chances(np.zeros(50_000), np.ones((2, 50_000)), remaining=1, seed=0, draws=1000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert abs(won.sum() - 1) < 1e-9 and peak < 200e6
