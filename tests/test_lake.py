@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from pitwall.plans.bronze import BronzeTables, filled_columns, land_records
+from pitwall.plans.bronze import BronzeTables, filled_columns, land_records, record_table
 from pitwall.plans.catalog import register_catalog_views, views_per_layer
 from pitwall.plans.run_history import RecordedRun, run_history, step_history
 from pitwall.schemas import RAW_COLUMNS
@@ -125,3 +125,11 @@ def test_partitioned_tables_are_written_without_sorting(spark, lake, monkeypatch
     stored = lake.write(rows, "silver", "results", partition_by=["season"])
     assert int(seen[0]) > 0 and spark.conf.get(OPEN_FILES_SETTING) == before
     assert sorted(map(tuple, stored.collect())) == [(n, n % 7) for n in range(100)]
+
+
+def test_record_columns_are_read_without_a_map_for_each_record(spark, capsys):
+    made = ['{"a":"null","b":null}', '{"a":"","c":{"d":[1,null]}}', '{"b":null}']  # made up for this test
+    rows = record_table(spark.createDataFrame([(r,) for r in made], "value string"))
+    assert sorted(map(tuple, rows.collect()), key=str) == [("", '{"d":[1,null]}'), ("null", None), (None, None)]
+    rows.explain()
+    assert "map_filter" not in capsys.readouterr().out
