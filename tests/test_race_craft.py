@@ -107,3 +107,8 @@ def test_passes_of_a_large_field_are_counted_without_a_row_for_every_pair_or_pla
     n = 200_000
     made, suffered = race_craft.passes(np.arange(n) * 1000, np.arange(n)[::-1])
     assert (made == np.arange(n)).all() and (suffered == np.arange(n)[::-1]).all()
+
+
+def test_gaps_read_and_trace_the_laps_once(spark, capsys):
+    race_craft.gap_trace(laps(spark, {"a": {1: 90}, "b": {1: 91}})).explain()
+    assert "Join" not in capsys.readouterr().out
